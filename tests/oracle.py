@@ -31,7 +31,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
@@ -52,10 +52,12 @@ def _norm(v):
     return v
 
 
-def rows(pdf: pd.DataFrame, date_cols: set[int] = frozenset()) -> list[tuple]:
+def rows(pdf: pd.DataFrame, date_cols: set[int] = frozenset(), int_cols: set[int] = frozenset()) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False):
         vals = [_norm(x) for x in rec]
+        for i in int_cols:
+            vals[i] = None if vals[i] in ("NaN", None) else int(vals[i])
         for i in date_cols:
             if hasattr(vals[i], "date") and callable(vals[i].date):
                 vals[i] = vals[i].date()
@@ -81,15 +83,19 @@ def _key(r):
 
 def assert_matches(spark_df, sql: str, base_dir: str, rel: float = 1e-9) -> int:
     """Row multisets must match (column order as in the Spark result)."""
+    from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
+
     cols = spark_df.columns
-    got = rows(spark_df.toPandas())
+    int_cols = {i for i, f in enumerate(spark_df.schema.fields)
+                if isinstance(f.dataType, (ByteType, ShortType, IntegerType, LongType))}
+    got = rows(spark_df.toPandas(), int_cols=int_cols)
     con = duck(base_dir)
     want_pdf = con.execute(sql).df()
     assert list(want_pdf.columns) == cols, f"columns differ: {list(want_pdf.columns)} vs {cols}"
     from pyspark.sql.types import DateType
 
     date_cols = {i for i, f in enumerate(spark_df.schema.fields) if isinstance(f.dataType, DateType)}
-    want = rows(want_pdf, date_cols)
+    want = rows(want_pdf, date_cols, int_cols)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
