@@ -1,6 +1,6 @@
 """Column expressions: finiteness tests, clipping, rule signals, action labels."""
 
-from panelspark.functions.columns import all_finite, clip_for_scoring, is_finite
+from panelspark.functions.columns import all_finite, clip_for_scoring, is_finite, utc_day
 from panelspark.functions.labels import (
     buy_signal,
     encode_action,
@@ -20,4 +20,5 @@ __all__ = [
     "rule_label",
     "sell_signal",
     "target_label",
+    "utc_day",
 ]

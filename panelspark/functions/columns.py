@@ -50,3 +50,9 @@ def lt(c: Column | str, v: float) -> Column:
     """`c < v` that is false for NULL and NaN."""
     c = F.col(c) if isinstance(c, str) else c
     return F.coalesce((c < F.lit(v)) & ~F.isnan(c), F.lit(False))
+
+
+def utc_day(c: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

@@ -32,14 +32,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; fails if the session has none."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    When the session names none, a folder under the session's warehouse
+    directory (shared storage on a cluster) is registered as the checkpoint
+    folder and used.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder to write tables and checkpoints"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        d = f"{warehouse.rstrip('/')}/_panelspark_checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     return d.rstrip("/")
 
 
