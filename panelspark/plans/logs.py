@@ -195,3 +195,22 @@ SELECT ticker, model_type, count(*) AS requests, count(*) FILTER (WHERE status =
   count(*) FILTER (WHERE pred = 'hold') AS hold
 FROM c GROUP BY ALL
 """
+
+
+def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model: accuracy its evaluations reported beside the accuracy its served predictions achieved."""
+    from panelspark.plans import predictions as PP
+
+    logged = evaluation_summary(spark, base_dir).select(
+        "model_name", F.col("total_evaluations").alias("logged_evaluations"),
+        F.col("avg_accuracy").alias("logged_avg_accuracy"),
+    )
+    served = PP.prediction_class_report(spark, base_dir).filter(F.col("label") == "macro avg").select(
+        "model_name", F.col("support").alias("served_pairs"), F.col("accuracy").alias("served_accuracy")
+    )
+    j = logged.join(served, logged["model_name"].eqNullSafe(served["model_name"]), "full")
+    return j.select(
+        F.coalesce(logged["model_name"], served["model_name"]).alias("model_name"),
+        "logged_evaluations", "logged_avg_accuracy", "served_pairs", "served_accuracy",
+        (F.col("served_accuracy") - F.col("logged_avg_accuracy")).alias("gap"),
+    )

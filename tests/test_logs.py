@@ -159,3 +159,17 @@ def test_config_validate(spark, sf001):
     for rid, p in src:
         assert rows[rid]["reason"] == expect(p), (rid, p)
         assert rows[rid]["valid"] == (expect(p) is None)
+
+
+def test_model_comparison(spark, sf001):
+    from panelspark.plans import predictions as PP
+
+    rows = {r["model_name"]: r for r in L.model_comparison(spark, sf001).collect()}
+    summ = {r["model_name"]: r for r in L.evaluation_summary(spark, sf001).collect()}
+    rep = {r["model_name"]: r for r in PP.prediction_class_report(spark, sf001).filter("label = 'macro avg'").collect()}
+    assert set(rows) == set(summ) | set(rep)
+    for m, r in rows.items():
+        if m in summ and m in rep:
+            assert r["gap"] == pytest.approx(rep[m]["accuracy"] - summ[m]["avg_accuracy"])
+        else:
+            assert r["gap"] is None
