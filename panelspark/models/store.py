@@ -34,7 +34,14 @@ def mark_complete(spark: SparkSession, path: str, info: dict) -> None:
 
 
 def read_info(spark: SparkSession, path: str) -> dict:
-    return json.loads("\n".join(r.value for r in spark.read.text(f"{path}/{MARKER}").collect()))
+    """The JSON written by `mark_complete` (read through the Hadoop filesystem API)."""
+    jvm, fs, _ = _fs(spark, path)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}"))
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from panelspark.models import evaluation as MEV
 from panelspark.models import forest as RF
+from panelspark.models import store
 from panelspark.operators import panel as P
 from panelspark.operators import split as SP
 from panelspark.plans.quotes import load_clean_panel
@@ -134,3 +135,141 @@ def forest_score_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return _score_or_report(model, newest).drop("status")
 
 
+
+
+SEQ_REPORT_SCHEMA = T.StructType(REPORT_SCHEMA.fields + [
+    T.StructField("mae", T.DoubleType()), T.StructField("rmse", T.DoubleType()),
+    T.StructField("mape", T.DoubleType()), T.StructField("r2", T.DoubleType()),
+])
+
+
+def sequence_model_root(spark: SparkSession, base_dir: str) -> str:
+    return job_dir(spark, "sequence_model", _panel_tag(base_dir))
+
+
+def sequence_train_evaluate(spark: SparkSession, base_dir: str, cfg=None,
+                            model_name: str = "sequence_mlp") -> DataFrame:
+    """Whole sequence run: windows of cleaned rows, stratified window split (written), scaler fitted
+    on training windows, action and return heads, evaluation (appended to the evaluation log),
+    training history and a versioned save of scaler and heads together."""
+    from panelspark.models import sequence as SQ
+    from panelspark.operators import scaler as S
+    from panelspark.operators import windows as W
+
+    cfg = cfg or SQ.SequenceConfig()
+    clean = load_clean_panel(spark, base_dir)
+    keys = W.lookback_windows(clean, cfg.lookback, cfg.horizon, cfg.features, with_seq=False).select(
+        "ticker", "end_date", "y_action"
+    )
+    assigned = SP.stratified_split(keys, "y_action", ["ticker", "end_date"], cfg.test_size, cfg.val_size, cfg.seed)
+    split = write_and_read(spark, assigned, job_dir(spark, "window_split", _panel_tag(base_dir), str(cfg.seed)))
+    windows = W.lookback_windows(clean, cfg.lookback, cfg.horizon, cfg.features).join(
+        split.select("ticker", "end_date", "split"), ["ticker", "end_date"]
+    )
+    train_keys = split.filter(F.col("split") == "train").select("ticker", "end_date")
+    mean, std = S.scaler_arrays(S.fit_window_scaler(clean, train_keys, cfg.lookback, cfg.features))
+    train_w = windows.filter(F.col("split") == "train")
+    model, history = SQ.train(train_w, mean, std, cfg)
+    held = SQ.score(model, windows.filter(F.col("split").isin("validation", "test")))
+    held = held.select(F.col("split").alias("dataset_type"), F.col("y_action").alias("true_label"),
+                       F.col("predicted_action").alias("predicted_label"), "last_price", "future_price",
+                       "predicted_return").cache()
+    report = MEV.split_report(held).collect()
+    prices = {r["dataset_type"]: r for r in MEV.price_metrics(held).collect()}
+    held.unpersist()
+    rows = []
+    for r in report:
+        pm = prices.get(r["dataset_type"])
+        rows.append(tuple(r) + ((pm["mae"], pm["rmse"], pm["mape"], pm["r2"]) if pm else (None,) * 4))
+    out = spark.createDataFrame(rows, SEQ_REPORT_SCHEMA)
+    write_and_read(spark, MEV.evaluation_records(out.select(*REPORT_SCHEMA.fieldNames()), model_name),
+                   job_dir(spark, "evaluation_log_appends", _panel_tag(base_dir)))
+    path = store.new_version(sequence_model_root(spark, base_dir))
+    model.write().save(f"{path}/model")
+    spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)], "epoch int, loss double").write.parquet(
+        f"{path}/history")
+    store.mark_complete(spark, path, {"model_name": model_name, "features": cfg.features, "lookback": cfg.lookback})
+    return out
+
+
+def _sequence(spark: SparkSession, base_dir: str):
+    from pyspark.ml import PipelineModel
+
+    root = sequence_model_root(spark, base_dir)
+    path = store.latest_version(spark, root)
+    if path is None:
+        sequence_train_evaluate(spark, base_dir)
+        path = store.latest_version(spark, root)
+    return PipelineModel.load(f"{path}/model"), path
+
+
+def sequence_predict_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the saved sequence model to every lookback window."""
+    from panelspark.models import sequence as SQ
+    from panelspark.operators import windows as W
+
+    model, _ = _sequence(spark, base_dir)
+    wins = W.lookback_windows(load_clean_panel(spark, base_dir)).select("ticker", "end_date", "seq", "last_price")
+    return SQ.score(model, wins).select(
+        "ticker", "end_date", "predicted_action", "prob_buy", "prob_sell", "prob_hold", "predicted_return",
+        "last_price", "predicted_price",
+    )
+
+
+def sequence_score_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every ticker's newest 32 clean rows; tickers with shorter histories are reported."""
+    from panelspark.models import sequence as SQ
+    from panelspark.operators import windows as W
+
+    model, path = _sequence(spark, base_dir)
+    lookback = int(store.read_info(spark, path).get("lookback", 32))
+    clean = load_clean_panel(spark, base_dir)
+    newest = clean.groupBy("ticker").agg(
+        F.max("date").alias("as_of_date"), F.max_by("close", "date").alias("last_price")
+    )
+    scored = SQ.score(model, W.latest_windows(clean, lookback)).select(
+        "ticker", "predicted_action", "prob_buy", "prob_sell", "prob_hold", "predicted_return", "predicted_price"
+    )
+    j = newest.join(scored, "ticker", "left")
+    return j.select(
+        "ticker", "as_of_date", "last_price",
+        F.when(F.col("predicted_action").isNotNull(), "ok").otherwise("insufficient_history").alias("status"),
+        "predicted_action", "prob_buy", "prob_sell", "prob_hold", "predicted_return", "predicted_price",
+    )
+
+
+def enrich_with_predictions(spark: SparkSession, base_dir: str, model_type: str = "lstm",
+                            max_samples: int | None = None, output_dir: str | None = None) -> DataFrame:
+    """Score tickers with the saved forest or sequence model and write the predicted action and
+    price back onto their clean panel rows (a written review table).
+
+    Every ticker is scored unless `max_samples` asks for the `sample_tickers`
+    choice. A sequence window's forecast lands on the row after the window
+    (its target date); a forest prediction lands on the row it scored.
+    """
+    from panelspark.models import sequence as SQ
+    from panelspark.operators import selection as SEL
+    from panelspark.operators import windows as W
+
+    clean = load_clean_panel(spark, base_dir)
+    if max_samples is not None:
+        chosen = SEL.sample_tickers(clean, max_samples).select("ticker")
+        clean = clean.join(F.broadcast(chosen), "ticker", "left_semi")
+    if model_type in ("random_forest", "rf"):
+        model, _ = _forest(spark, base_dir)
+        pred = RF.score(model, clean.select("ticker", "date", *RF.model_features(model))).select(
+            "ticker", "date", "predicted_action", F.lit(None).cast("double").alias("predicted_price")
+        )
+    elif model_type == "lstm":
+        model, _ = _sequence(spark, base_dir)
+        wins = W.lookback_windows(clean).select("ticker", "end_date", "target_date", "seq", "last_price")
+        pred = SQ.score(model, wins).select(
+            "ticker", F.col("target_date").alias("date"), "predicted_action", "predicted_price"
+        )
+    else:
+        raise ValueError(f"unknown model type: {model_type}")
+    enriched = clean.select("ticker", "date", "close", "label").join(pred, ["ticker", "date"], "left").withColumn(
+        "model_type", F.lit(model_type)
+    )
+    out = output_dir or job_dir(spark, "enriched_panel", _panel_tag(base_dir), model_type)
+    return write_and_read(spark, enriched, out).select(*enriched.columns)
