@@ -273,3 +273,27 @@ def enrich_with_predictions(spark: SparkSession, base_dir: str, model_type: str
     )
     out = output_dir or job_dir(spark, "enriched_panel", _panel_tag(base_dir), model_type)
     return write_and_read(spark, enriched, out).select(*enriched.columns)
+
+
+def feature_alignment(spark: SparkSession, base_dir: str, expected: list[str] | None = None) -> DataFrame:
+    """Which expected model features the panel holds, and with a numeric type, in training order.
+
+    Only the stored schema is read (file footers), never the rows.
+    """
+    schema = spark.read.parquet(table_path(base_dir, "featured_quotes")).schema
+    types = {f.name: f.dataType for f in schema.fields}
+    rows = []
+    for i, f in enumerate(expected or FEATURES):
+        present = f in types
+        numeric = present and isinstance(types[f], T.NumericType)
+        rows.append((f, i + 1, present, numeric, present and numeric))
+    return spark.createDataFrame(rows, "feature string, position int, present boolean, numeric boolean, usable boolean")
+
+
+def check_alignment(alignment: DataFrame) -> list[str]:
+    """Strict scoring: fail listing the expected features that are not usable; else the usable ones in order."""
+    rows = sorted(alignment.collect(), key=lambda r: r["position"])
+    bad = [r["feature"] for r in rows if not r["usable"]]
+    if bad:
+        raise ValueError("features not usable for scoring: " + ", ".join(bad))
+    return [r["feature"] for r in rows]

@@ -87,3 +87,19 @@ def test_profile_and_quantiles(spark, sf001):
             ranks = [i for i, v in enumerate(vals) if v == got]
             assert ranks, "quantile must be a value of the column"
             assert min(abs(i - qq * len(vals)) for i in ranks) <= 0.001 * len(vals) + 1
+
+
+def test_feature_alignment(spark, sf001, tmp_path):
+    from panelspark.plans import models as M
+
+    rows = M.feature_alignment(spark, sf001).collect()
+    assert [r["feature"] for r in rows] == FEATURES and all(r["usable"] for r in rows)
+    assert M.check_alignment(M.feature_alignment(spark, sf001)) == FEATURES
+    # a panel whose macd is text and whose close is missing
+    df = spark.read.parquet(f"{sf001}/featured_quotes.parquet").withColumn("macd", F.col("macd").cast("string")).drop("close")
+    df.write.parquet(str(tmp_path / "featured_quotes.parquet"))
+    bad = {r["feature"]: r for r in M.feature_alignment(spark, str(tmp_path)).collect()}
+    assert bad["macd"]["present"] and not bad["macd"]["numeric"] and not bad["close"]["present"]
+    with pytest.raises(ValueError) as e:
+        M.check_alignment(M.feature_alignment(spark, str(tmp_path)))
+    assert "macd" in str(e.value) and "close" in str(e.value)
