@@ -2,12 +2,11 @@
 
 Truth for a forest prediction is the clean panel row at (ticker, as_of_date);
 for a sequence prediction it is the ticker's first clean row dated after
-as_of_date. That as-of lookup is turned into an equi-join: every clean row is
-expanded to the calendar days it answers for (the days from the previous clean
-row up to the day before it), so each prediction finds its target by
-(ticker, day). The expansion is bounded by the calendar per ticker, and the
-join key includes the day, so a heavily requested ticker spreads over many
-keys instead of landing in one task.
+as_of_date. Both lookups become one equi-join: every clean row is expanded to
+the calendar days it answers for (`day_map`), so each prediction finds the row
+at its day and the next row by (ticker, day). The expansion is bounded by the
+calendar per ticker, and the join key includes the day, so a heavily requested
+ticker spreads over many keys instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -30,26 +29,34 @@ def with_action(log: DataFrame, missing: str | None = None) -> DataFrame:
     return log.withColumn("action", normalize_action("predicted_action", missing))
 
 
-def next_row_map(clean: DataFrame, floor: dt.date | None) -> DataFrame:
-    """(ticker, day) -> the ticker's first clean row dated after `day`.
+def day_map(clean: DataFrame, floor: dt.date | None) -> DataFrame:
+    """(ticker, day) -> the clean row dated `day` (if any) and the first clean row after `day`.
 
-    Each clean row with previous row date P answers for days P .. date-1; the
-    first row of a ticker answers for `floor` .. date-1 (days before the first
-    row). Output columns: ticker, day, t_date, t_label, t_close.
+    Each clean row D, with previous clean date P and next clean row N, answers
+    for the days P+1 .. D: on those before D its next row is D itself; on D
+    the row at the day is D and the next row is N. The first row of a ticker
+    also answers for the days from `floor`. Every (ticker, day) appears once.
+    Columns: ticker, day, at_label, at_close, next_date, next_label, next_close.
     """
     w = Window.partitionBy("ticker").orderBy("date")
-    clean = clean.withColumn("_prev", F.lag("date").over(w))
-    prev = F.col("_prev")
-    floor_lit = F.lit(floor) if floor is not None else None
-    start = F.coalesce(prev, floor_lit) if floor_lit is not None else prev
-    last = F.date_sub(F.col("date"), 1)
-    days = F.when(start <= last, F.sequence(start, last)).otherwise(F.array().cast("array<date>"))
-    return clean.select(
-        "ticker",
-        F.explode(days).alias("day"),
-        F.col("date").alias("t_date"),
-        F.col("label").alias("t_label"),
-        F.col("close").alias("t_close"),
+    c = clean.select(
+        "ticker", "date", "label", "close",
+        F.lag("date").over(w).alias("_prev"),
+        F.lead("date").over(w).alias("_nd"),
+        F.lead("label").over(w).alias("_nl"),
+        F.lead("close").over(w).alias("_nc"),
+    )
+    first = F.lit(floor) if floor is not None else F.col("date")
+    start = F.when(F.col("_prev").isNotNull(), F.date_add(F.col("_prev"), 1)).otherwise(F.least(first, F.col("date")))
+    c = c.withColumn("day", F.explode(F.sequence(start, F.col("date"))))
+    on_row = F.col("day") == F.col("date")
+    return c.select(
+        "ticker", "day",
+        F.when(on_row, F.col("label")).alias("at_label"),
+        F.when(on_row, F.col("close")).alias("at_close"),
+        F.when(on_row, F.col("_nd")).otherwise(F.col("date")).alias("next_date"),
+        F.when(on_row, F.col("_nl")).otherwise(F.col("label")).alias("next_label"),
+        F.when(on_row, F.col("_nc")).otherwise(F.col("close")).alias("next_close"),
     )
 
 
@@ -58,38 +65,39 @@ def min_as_of(preds: DataFrame) -> dt.date | None:
     return preds.agg(F.min("as_of_date")).first()[0]
 
 
-def truth_pairs(preds: DataFrame, clean: DataFrame) -> DataFrame:
-    """Evaluated (true, predicted) pairs: model_name, model_type, ticker, as_of_date, true_label, action, probs."""
-    p = with_action(unique_predictions(preds)).filter(F.col("action").isin(*ACTIONS))
-    keep = ["prediction_id", "model_name", "model_type", "ticker", "as_of_date", "action",
-            "prob_buy", "prob_sell", "prob_hold", "predicted_return"]
-    p = p.select(*keep)
-    at = clean.select("ticker", F.col("date").alias("as_of_date"), F.col("label").alias("true_label"))
-    forest = p.filter(F.col("model_type") == "random_forest").join(at, ["ticker", "as_of_date"])
-    nxt = next_row_map(clean, min_as_of(p)).select(
-        "ticker", F.col("day").alias("as_of_date"), F.col("t_label").alias("true_label")
-    )
-    seq = p.filter(F.col("model_type") == "lstm").join(nxt, ["ticker", "as_of_date"])
-    return forest.unionByName(seq)
+def _with_days(preds: DataFrame, clean: DataFrame) -> DataFrame:
+    """Predictions joined to the day map on (ticker, as_of_date): one equi-join for every lookup."""
+    m = day_map(clean, min_as_of(preds)).withColumnRenamed("day", "as_of_date")
+    return preds.join(m, ["ticker", "as_of_date"])
 
 
-def _scaffold(models: DataFrame) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(t).alias("true_label"), F.lit(q).alias("predicted_label"))
-                      for t in ACTIONS for q in ACTIONS])
-    return models.select("model_name", F.inline(pairs))
+def truth_pairs(preds: DataFrame, clean: DataFrame) -> DataFrame:
+    """Evaluated (true, predicted) pairs: forest truth is the row at as_of_date, sequence truth the next row."""
+    p = with_action(unique_predictions(preds)).filter(F.col("action").isin(*ACTIONS)).filter(
+        F.col("model_type").isin("random_forest", "lstm")
+    )
+    p = p.select("prediction_id", "model_name", "model_type", "ticker", "as_of_date", "action",
+                 "prob_buy", "prob_sell", "prob_hold", "predicted_return")
+    j = _with_days(p, clean)
+    truth = F.when(F.col("model_type") == "random_forest", F.col("at_label")).otherwise(F.col("next_label"))
+    return j.withColumn("true_label", truth).filter(F.col("true_label").isNotNull()).drop(
+        "at_label", "at_close", "next_date", "next_label", "next_close"
+    )
 
 
 def confusion(pairs: DataFrame) -> DataFrame:
-    """All nine (true, predicted) cells per model with at least one pair, zeros included."""
-    counts = pairs.groupBy("model_name", "true_label", F.col("action").alias("predicted_label")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    models = counts.select("model_name").distinct()
-    return (
-        _scaffold(models)
-        .join(counts, ["model_name", "true_label", "predicted_label"], "left")
-        .fillna(0, subset=["count"])
+    """All nine (true, predicted) cells per model with at least one pair, zeros included.
+
+    One conditional aggregation per model (nine counters), then the nine
+    counters are unpivoted: no scaffold join and no second pass over the pairs.
+    """
+    cells = [(t, q) for t in ACTIONS for q in ACTIONS]
+    g = pairs.groupBy("model_name").agg(
+        *[F.count_if((F.col("true_label") == t) & (F.col("action") == q)).alias(f"_{t}_{q}") for t, q in cells]
     )
+    rows = F.array(*[F.struct(F.lit(t).alias("true_label"), F.lit(q).alias("predicted_label"),
+                              F.col(f"_{t}_{q}").alias("count")) for t, q in cells])
+    return g.select("model_name", F.inline(rows))
 
 
 def _div(a, b):
@@ -144,9 +152,8 @@ def return_pairs(preds: DataFrame, clean: DataFrame) -> DataFrame:
     p = unique_predictions(preds).filter(
         F.col("predicted_return").isNotNull() & ~F.isnan("predicted_return")
     ).select("prediction_id", "model_name", "model_type", "ticker", "as_of_date", "predicted_return")
-    at = clean.select("ticker", F.col("date").alias("as_of_date"), F.col("close").alias("p0"))
-    nxt = next_row_map(clean, None).select("ticker", F.col("day").alias("as_of_date"), F.col("t_close").alias("y"))
-    return p.join(at, ["ticker", "as_of_date"]).join(nxt, ["ticker", "as_of_date"]).filter(F.col("p0") != 0)
+    j = _with_days(p, clean).select(*p.columns, F.col("at_close").alias("p0"), F.col("next_close").alias("y"))
+    return j.filter(F.col("p0").isNotNull() & F.col("y").isNotNull() & (F.col("p0") != 0))
 
 
 def return_metrics(pairs: DataFrame) -> DataFrame:
@@ -194,19 +201,22 @@ def focal_loss(pairs: DataFrame, rpairs: DataFrame, gamma: float = 3.0,
 
 
 def backfill(preds: DataFrame, clean: DataFrame, model_name: str) -> DataFrame:
-    """Clean panel rows with the prediction of `model_name` that forecast them (others NULL)."""
+    """Clean panel rows with the prediction of `model_name` that forecast them (others NULL).
+
+    The target row is the row at as_of_date for a forest and the next clean row
+    for a sequence model; several predictions on one row keep the latest request.
+    """
     p = with_action(unique_predictions(preds).filter(F.col("model_name") == model_name)).filter(
-        F.col("action").isNotNull()
+        F.col("action").isNotNull() & F.col("model_type").isin("random_forest", "lstm")
     )
     p = p.select("prediction_id", "requested_at", "model_type", "ticker", "as_of_date", "action", "predicted_return")
-    at = clean.select("ticker", F.col("date").alias("as_of_date"), F.col("close").alias("_p0"))
-    forest = p.filter(F.col("model_type") == "random_forest").withColumn("target_date", F.col("as_of_date"))
-    forest = forest.join(at.select("ticker", "as_of_date"), ["ticker", "as_of_date"])
-    nxt = next_row_map(clean, min_as_of(p)).select("ticker", F.col("day").alias("as_of_date"),
-                                                   F.col("t_date").alias("target_date"))
-    seq = p.filter(F.col("model_type") == "lstm").join(nxt, ["ticker", "as_of_date"])
-    landed = forest.unionByName(seq).join(at, ["ticker", "as_of_date"], "left")
-    landed = landed.withColumn("predicted_price", F.col("_p0") * (1 + F.col("predicted_return")))
+    j = _with_days(p, clean)
+    target = F.when(F.col("model_type") == "random_forest", F.when(F.col("at_label").isNotNull(), F.col("as_of_date"))) \
+        .otherwise(F.col("next_date"))
+    landed = j.select(
+        "ticker", target.alias("target_date"), "requested_at", "prediction_id", "action", "as_of_date",
+        (F.col("at_close") * (1 + F.col("predicted_return"))).alias("predicted_price"),
+    ).filter(F.col("target_date").isNotNull())
     best = landed.groupBy("ticker", "target_date").agg(
         F.max_by(F.struct("action", "as_of_date", "predicted_price"), F.struct("requested_at", "prediction_id")).alias("_b")
     )

@@ -297,3 +297,9 @@ def check_alignment(alignment: DataFrame) -> list[str]:
     if bad:
         raise ValueError("features not usable for scoring: " + ", ".join(bad))
     return [r["feature"] for r in rows]
+
+
+def sequence_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-iteration training loss of the newest saved sequence model."""
+    _, path = _sequence(spark, base_dir)
+    return spark.read.parquet(f"{path}/history").select("epoch", "loss")
