@@ -66,11 +66,18 @@ def preprocess(panel: DataFrame) -> DataFrame:
     return add_signals(drop_incomplete_rows(panel))
 
 
-def clean_panel(panel: DataFrame) -> DataFrame:
+def clean_panel(panel: DataFrame, by_ticker: bool = True) -> DataFrame:
     """Curated panel restricted to complete rows, with the rule label buy / sell / hold.
 
-    This is the input of every sequence, split and scoring job.
+    This is the input of every sequence, split and scoring job. With
+    `by_ticker`, rows are shuffled once by ticker before deduplication: that
+    partitioning satisfies both the (ticker, date) deduplication and every
+    per-ticker window downstream, so the panel crosses the network once. A
+    ticker holds at most one row per trading day (plus rare restatements), so
+    no ticker partition can grow beyond the calendar.
     """
+    if by_ticker:
+        panel = panel.filter(F.col("ticker").isNotNull()).repartition("ticker")
     return drop_incomplete_rows(curate_panel(panel)).withColumn("label", rule_label())
 
 

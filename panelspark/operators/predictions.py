@@ -21,8 +21,13 @@ from panelspark.schema import ACTIONS
 
 
 def unique_predictions(log: DataFrame) -> DataFrame:
-    """One row per prediction_id (rows with the same id are copies)."""
-    return log.dropDuplicates(["prediction_id"])
+    """One row per prediction_id.
+
+    Rows sharing an id are exact copies, so a plain `distinct` is the same as
+    deduplicating by id, and it runs as a hash aggregate that folds copies
+    map-side (a keyed dropDuplicates needs sort-based `first` buffers).
+    """
+    return log.distinct()
 
 
 def with_action(log: DataFrame, missing: str | None = None) -> DataFrame:
