@@ -150,49 +150,53 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def long_features(df: DataFrame, features: list[str], keep: list[str] = ()) -> DataFrame:
+    """Unpivot the features into (feature, x) rows.
+
+    Grouping the long form by feature keeps each generated aggregate small;
+    thirteen features x nine statistics in one wide aggregate compile to code
+    too large to run fast. Each map task folds its rows into 13 partial rows,
+    so the shuffle carries no more than the wide form would.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
+    return df.select(*keep, F.inline(pairs))
+
+
+# Squares of values beyond this magnitude may overflow a double. For features
+# holding such values, moments are taken on x * 2**-600 instead (computed in the
+# same pass): the largest double then squares to about 1e255, and the values
+# whose squares underflow are negligible beside the huge ones.
+_SAFE_MAGNITUDE = 1e150
+_TINY = 2.0 ** -600
+
+
 def quality_profile(panel: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Per feature: NULL / NaN / inf / beyond-float32 / finite counts and stats of finite values.
 
-    One aggregate pass computes every statistic of every feature (no unpivot of
-    the raw rows); the 13-element result is then exploded into rows.
+    One grouped pass over the unpivoted features. The sample standard
+    deviation is also computed on values scaled by 2**-600 and that one is
+    used for features holding values beyond 1e150, whose plain variance would
+    overflow.
     """
     check_features(panel.columns, features)
-    # Squares of values near 1e300 overflow a plain variance, so each feature is
-    # scaled by its largest finite magnitude (13 numbers from a first pass).
-    scales = panel.agg(*[F.max(F.abs(F.when(is_finite(f), F.col(f)))).alias(f) for f in features]).first()
-    aggs = []
-    for f in features:
-        c = F.col(f)
-        fin = F.when(is_finite(c), c)
-        s = float(scales[f]) if scales[f] else 1.0
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f}__null"),
-            F.count_if(F.isnan(c)).alias(f"{f}__nan"),
-            F.count_if(c.isin(float("inf"), float("-inf"))).alias(f"{f}__inf"),
-            F.count_if(is_finite(c) & (F.abs(c) > F.lit(FLOAT32_MAX))).alias(f"{f}__big"),
-            F.count_if(is_finite(c) & (F.abs(c) <= F.lit(FLOAT32_MAX))).alias(f"{f}__fin"),
-            F.min(fin).alias(f"{f}__min"),
-            F.max(fin).alias(f"{f}__max"),
-            F.avg(fin).alias(f"{f}__mean"),
-            (F.stddev_samp(fin / F.lit(s)) * F.lit(s)).alias(f"{f}__std"),
-        ]
-    wide = panel.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.col(f"{f}__null").alias("null_count"),
-            F.col(f"{f}__nan").alias("nan_count"),
-            F.col(f"{f}__inf").alias("inf_count"),
-            F.col(f"{f}__big").alias("beyond_float32_count"),
-            F.col(f"{f}__fin").alias("finite_count"),
-            F.col(f"{f}__min").alias("min"),
-            F.col(f"{f}__max").alias("max"),
-            F.col(f"{f}__mean").alias("mean"),
-            F.col(f"{f}__std").alias("stddev"),
-        )
-        for f in features
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    x = F.col("x")
+    fin = F.when(is_finite(x), x)
+    maxabs = F.max(F.abs(fin))
+    plain = F.stddev_samp(fin)
+    scaled = F.stddev_samp(fin * F.lit(_TINY)) / F.lit(_TINY)
+    g = long_features(panel, features).groupBy("feature").agg(
+        F.count_if(x.isNull()).alias("null_count"),
+        F.count_if(F.isnan(x)).alias("nan_count"),
+        F.count_if(x.isin(float("inf"), float("-inf"))).alias("inf_count"),
+        F.count_if(is_finite(x) & (F.abs(x) > F.lit(FLOAT32_MAX))).alias("beyond_float32_count"),
+        F.count_if(is_finite(x) & (F.abs(x) <= F.lit(FLOAT32_MAX))).alias("finite_count"),
+        F.min(fin).alias("min"),
+        F.max(fin).alias("max"),
+        F.avg(fin).alias("mean"),
+        F.when(maxabs > F.lit(_SAFE_MAGNITUDE), scaled).otherwise(plain).alias("stddev"),
+    )
+    names = panel.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _pos int")
+    return F.broadcast(names).join(g, "feature").orderBy("_pos").drop("_pos")
 
 
 def feature_quantiles(
@@ -200,28 +204,19 @@ def feature_quantiles(
 ) -> DataFrame:
     """Approximate p25 / p50 / p75 and exact count of the finite values of each feature.
 
-    `percentile_approx` keeps a mergeable quantile summary per partition; with
-    accuracy A the rank error is at most n / A (here 0.005% of n).
+    `percentile_approx` keeps a mergeable quantile summary per partition and
+    feature; with accuracy A the rank error is at most n / A (here 0.005% of n).
     """
-    aggs = []
-    for f in features:
-        fin = F.when(is_finite(f), F.col(f))
-        aggs += [
-            F.count(fin).alias(f"{f}__n"),
-            F.percentile_approx(fin, [0.25, 0.5, 0.75], accuracy).alias(f"{f}__q"),
-        ]
-    wide = panel.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.col(f"{f}__n").alias("n"),
-            F.col(f"{f}__q")[0].alias("p25"),
-            F.col(f"{f}__q")[1].alias("p50"),
-            F.col(f"{f}__q")[2].alias("p75"),
-        )
-        for f in features
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    long = long_features(panel, features).filter(is_finite("x"))
+    g = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("q")
+    )
+    names = panel.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _pos int")
+    out = F.broadcast(names).join(g, "feature", "left")
+    return out.select(
+        "feature", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
+    )
 
 
 def clip_for_scoring_rows(panel: DataFrame, features: list[str] = FEATURES) -> DataFrame:
