@@ -271,3 +271,13 @@ __all__ = [
     "range_scan",
     "table_profile",
 ]
+
+
+def coerce_numeric(df: DataFrame, features: list[str], label_col: str) -> DataFrame:
+    """Cast feature columns to double (text that is not a number becomes missing), then drop rows
+    with a missing feature or label. Infinite values are kept; NaN counts as missing."""
+    out = df.select(*[F.col(c).try_cast("double").alias(c) if c in features else F.col(c) for c in df.columns])
+    keep = F.col(label_col).isNotNull()
+    for c in features:
+        keep = keep & F.col(c).isNotNull() & ~F.isnan(c)
+    return out.filter(keep)

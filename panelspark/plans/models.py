@@ -303,3 +303,60 @@ def sequence_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-iteration training loss of the newest saved sequence model."""
     _, path = _sequence(spark, base_dir)
     return spark.read.parquet(f"{path}/history").select("epoch", "loss")
+
+
+def config_from_request(payload: str | dict):
+    """A typed run configuration from a training request's JSON configuration.
+
+    Keys and value ranges follow `training_config_validate`; a request that
+    breaks a rule is rejected before anything runs.
+    """
+    import json
+
+    from panelspark.models import sequence as SQ
+
+    conf = json.loads(payload) if isinstance(payload, str) else dict(payload)
+    check = spark_free_validate(conf)
+    if check is not None:
+        raise ValueError(f"training request rejected: {check}")
+    model_type = conf.get("model_type", "random_forest")
+    common = {k: conf[k] for k in ("test_size", "val_size") if k in conf}
+    if model_type in ("random_forest", "rf"):
+        extra = {"parallelism": conf["n_jobs"]} if "n_jobs" in conf else {}
+        return "random_forest", RF.ForestConfig(**common, **extra)
+    mapping = {"lookback": "lookback", "horizon": "horizon", "units": "units", "epochs": "max_iter"}
+    return "lstm", SQ.SequenceConfig(**common, **{v: conf[k] for k, v in mapping.items() if k in conf})
+
+
+def spark_free_validate(conf) -> str | None:
+    """The first broken configuration rule (as in `training_config_validate`), or None."""
+    from panelspark.operators.training_log import KNOWN_KEYS, MODEL_TYPES, POSITIVE_INT_KEYS
+
+    def number(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool) and v == v
+
+    if not isinstance(conf, dict):
+        return "no_payload"
+    if any(k not in KNOWN_KEYS for k in conf):
+        return "unknown_key"
+    if "model_type" in conf and conf["model_type"] not in MODEL_TYPES:
+        return "bad_model_type"
+    if any(k in conf and not (number(conf[k]) and 0 < conf[k] < 1) for k in ("test_size", "val_size")):
+        return "bad_value"
+    if any(k in conf and not (isinstance(conf[k], int) and not isinstance(conf[k], bool) and conf[k] > 0)
+           for k in POSITIVE_INT_KEYS):
+        return "bad_value"
+    if "lr" in conf and not (number(conf["lr"]) and conf["lr"] > 0):
+        return "bad_value"
+    if "dropout" in conf and not (number(conf["dropout"]) and 0 <= conf["dropout"] < 1):
+        return "bad_value"
+    return None
+
+
+def run_pipeline(spark: SparkSession, base_dir: str, request: str | dict | None = None) -> DataFrame:
+    """A complete training run from a training request: validate the configuration, then load,
+    clean, label, split, train, evaluate, log and save with the requested model type."""
+    model_type, cfg = config_from_request(request or {})
+    if model_type == "random_forest":
+        return forest_train_evaluate(spark, base_dir, cfg)
+    return sequence_train_evaluate(spark, base_dir, cfg)
