@@ -263,7 +263,7 @@ def sample_tickers(spark: SparkSession, base_dir: str, max_samples: int = 5, che
 
 
 def backfill_sql(model_name: str) -> str:
-    """Reference query of `prediction_backfill` for one model."""
+    """Cross-check SQL of `prediction_backfill` for one model."""
     return f"""
 WITH {CLEAN_PANEL_CTE.strip()},
 p AS (

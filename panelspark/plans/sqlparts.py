@@ -1,6 +1,6 @@
-"""Reference SQL fragments (DuckDB dialect) shared by the reference queries.
+"""Cross-check SQL fragments (DuckDB dialect) shared by the cross-check queries.
 
-The reference queries state each job's result in plain SQL over the same
+The cross-check queries state each job's result in plain SQL over the same
 tables; tests run them in DuckDB and compare with the Spark job.
 """
 

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with a DuckDB cross-check query over the same tables."""
 
 from __future__ import annotations
 
@@ -96,7 +96,7 @@ def assert_matches(spark_df, sql: str, base_dir: str, rel: float = 1e-9) -> int:
 
     date_cols = {i for i, f in enumerate(spark_df.schema.fields) if isinstance(f.dataType, DateType)}
     want = rows(want_pdf, date_cols, int_cols)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs cross-check {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
     for g, w in zip(got, want):
