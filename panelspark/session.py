@@ -38,15 +38,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     directory (shared storage on a cluster) is registered as the checkpoint
     folder and used.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        d = f"{warehouse.rstrip('/')}/_panelspark_checkpoints"
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir() or d
-    return d.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    per_context = spark.sparkContext.getCheckpointDir()
+    if per_context:
+        # Spark checkpoints into <dir>/<random id> per context; the stable root is <dir>
+        return per_context.rstrip("/").rsplit("/", 1)[0]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = f"{warehouse.rstrip('/')}/_panelspark_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def input_tag(*parts: str) -> str:

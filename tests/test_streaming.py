@@ -85,3 +85,40 @@ def test_daily_actions_stream(spark, odd, tmp_path):
         "model_name", utc_day("requested_at").alias("day"), normalize_action("predicted_action", "none").alias("action")
     ).agg(F.count_distinct("prediction_id").alias("predictions"))
     same_rows(out, want)
+
+
+RUNNER = """
+import sys
+from pyspark.sql import SparkSession
+from panelspark.streaming import jobs as SJ
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", sys.argv[2]).getOrCreate())
+out = SJ.activity_log_stream(spark, sys.argv[1])
+print("ROWS", out.count(), out.select("log_id").distinct().count())
+"""
+
+
+def test_stream_resumes_in_a_new_process(spark, sf001, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    folder, second = staged(spark, sf001, tmp_path, "api_activity", "log_id")
+    ckpt = str(tmp_path / "shared")
+    env = {**os.environ, "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
+
+    def run():
+        res = subprocess.run([sys.executable, "-c", RUNNER, folder, ckpt], capture_output=True, text=True,
+                             env=env, timeout=600)
+        line = [x for x in res.stdout.splitlines() if x.startswith("ROWS")]
+        assert line, res.stderr[-2000:]
+        _, rows, ids = line[0].split()
+        return int(rows), int(ids)
+
+    first = run()
+    second()
+    after = run()
+    again = run()
+    total = spark.read.parquet(f"{sf001}/api_activity.parquet").filter(F.col("status").isin("success", "error")).count()
+    assert first[0] < after[0] == after[1] == total
+    assert again == after
