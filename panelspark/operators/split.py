@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 SEED = 42
 BUCKETS = 4096
+NULL_CLASS = "\u0000null"
 
 
 def _hash(seed: int, keys: list[str]) -> Column:
@@ -33,9 +34,13 @@ def hash_rank(
 
     `class_col=None` ranks all rows together.
     """
-    cls = F.col(class_col) if class_col else F.lit("all")
+    if buckets & (buckets - 1):
+        raise ValueError("buckets must be a power of two")
+    # both expressions are non-nullable, so the join below infers no NOT NULL
+    # filter: the two uses of `tagged` stay identical and share one exchange
+    cls = F.coalesce(F.col(class_col), F.lit(NULL_CLASS)) if class_col else F.lit("all")
     h = _hash(seed, keys)
-    tagged = df.withColumn("_cls", cls).withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    tagged = df.withColumn("_cls", cls).withColumn("_h", h).withColumn("_b", F.col("_h").bitwiseAND(F.lit(buckets - 1)))
     counts = tagged.groupBy("_cls", "_b").agg(F.count(F.lit(1)).alias("_bn"))
     wc = Window.partitionBy("_cls").orderBy("_b")
     offsets = counts.select(
