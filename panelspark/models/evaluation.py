@@ -42,8 +42,9 @@ def price_metrics(scored: DataFrame, group: str = "dataset_type") -> DataFrame:
                     F.when(F.col("_v") > 0, 1 - F.col("_sse") / (F.col("_v") * F.col("_n"))).alias("r2"))
 
 
-def evaluation_records(report: DataFrame, model_name: str, extra: DataFrame | None = None) -> DataFrame:
-    """Evaluation-log rows (one per split) holding the report as a classification-report JSON document."""
+def evaluation_records(report: DataFrame, model_name: str) -> DataFrame:
+    """Save events of the evaluation change feed (one per split) holding the report as a
+    classification-report JSON document; `evaluation_id` is model_split_yyyymmdd_HHMMSS_<8 hex>."""
     stamp = dt.datetime.now(dt.timezone.utc)
     r = report
     per_label = F.map_from_entries(F.collect_list(F.struct(
@@ -62,6 +63,7 @@ def evaluation_records(report: DataFrame, model_name: str, extra: DataFrame | No
     eid = F.concat_ws("_", F.lit(model_name), F.col("dataset_type"), F.lit(stamp.strftime("%Y%m%d_%H%M%S")),
                       F.lit(suffix))
     out = g.select(
+        F.abs(F.xxhash64(eid)).alias("event_id"),
         eid.alias("evaluation_id"), F.lit("save").alias("op"), F.lit(model_name).alias("model_name"),
         "dataset_type", F.lit(stamp).alias("evaluation_timestamp"),
         F.lit(None).cast("string").alias("visualization_path"), doc.alias("metrics_json"),

@@ -57,14 +57,23 @@ def forest_train_evaluate(spark: SparkSession, base_dir: str, cfg: RF.ForestConf
     )
     report_rows = MEV.split_report(scored).collect()
     report = spark.createDataFrame([tuple(r) for r in report_rows], REPORT_SCHEMA)
-    records = MEV.evaluation_records(report, model_name)
-    write_and_read(spark, records, job_dir(spark, "evaluation_log_appends", _panel_tag(base_dir)))
+    append_evaluation_events(spark, MEV.evaluation_records(report, model_name), base_dir)
     path = RF.save(spark, model, forest_model_root(spark, base_dir), {"model_name": model_name})
     spark.createDataFrame(cv).write.parquet(f"{path}/cv_results")
     log.info("forest saved to %s", path)
     return report
 
 
+def evaluation_events_dir(spark: SparkSession, base_dir: str) -> str:
+    """Change-feed folder the training jobs append their evaluation save events to."""
+    return job_dir(spark, "evaluation_events", _panel_tag(base_dir))
+
+
+def append_evaluation_events(spark: SparkSession, events: DataFrame, base_dir: str) -> None:
+    """Append save events; the evaluation log is `operators.evaluation_log.apply_events` over the folder."""
+    events.write.mode("append").parquet(evaluation_events_dir(spark, base_dir))
+
+
 def _forest(spark: SparkSession, base_dir: str):
     got = RF.load(spark, forest_model_root(spark, base_dir))
     if got is None:
@@ -182,8 +191,8 @@ def sequence_train_evaluate(spark: SparkSession, base_dir: str, cfg=None,
         pm = prices.get(r["dataset_type"])
         rows.append(tuple(r) + ((pm["mae"], pm["rmse"], pm["mape"], pm["r2"]) if pm else (None,) * 4))
     out = spark.createDataFrame(rows, SEQ_REPORT_SCHEMA)
-    write_and_read(spark, MEV.evaluation_records(out.select(*REPORT_SCHEMA.fieldNames()), model_name),
-                   job_dir(spark, "evaluation_log_appends", _panel_tag(base_dir)))
+    append_evaluation_events(spark, MEV.evaluation_records(out.select(*REPORT_SCHEMA.fieldNames()), model_name),
+                             base_dir)
     path = store.new_version(sequence_model_root(spark, base_dir))
     model.write().save(f"{path}/model")
     spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)], "epoch int, loss double").write.parquet(
