@@ -45,12 +45,10 @@ def activity_log_stream(spark: SparkSession, base_dir: str, max_files_per_trigge
 def payload_stream_ingest(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land asset payloads continuously with the batch landing's parsing and quarantine."""
     root = job_dir(spark, "payload_stream", table_path(base_dir, "asset_payloads"))
-    landed, quarantine = PL.land(read_stream(spark, base_dir, "asset_payloads", max_files_per_trigger))
-    run_to_end(
-        file_sink(landed, f"{root}/landed", f"{root}/_checkpoints/landed"),
-        file_sink(quarantine, f"{root}/quarantine", f"{root}/_checkpoints/quarantine"),
-    )
-    return spark.read.parquet(f"{root}/landed").select(*landed.columns)
+    outcomes = PL.land_all(read_stream(spark, base_dir, "asset_payloads", max_files_per_trigger))
+    run_to_end(file_sink(outcomes, f"{root}/outcomes", f"{root}/_checkpoints/outcomes", ["outcome"]))
+    landed, _ = PL.split_outcomes(spark.read.parquet(f"{root}/outcomes"))
+    return landed
 
 
 def quotes_stream_label(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
