@@ -40,17 +40,13 @@ def evaluation_metrics_long(spark: SparkSession, base_dir: str) -> DataFrame:
 def evaluation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model: evaluation counts by split, latest time and mean accuracy and F1 scores."""
     ev = _events(spark, base_dir)
-    return EV.summary(_records_from(ev), EV.extract_metrics(EV.live_saves(ev)))
-
-
-def _records_from(ev: DataFrame) -> DataFrame:
-    return EV.apply_events(ev)
+    return EV.summary(EV.apply_events(ev), EV.extract_metrics(EV.live_saves(ev)))
 
 
 def latest_evaluation_per_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest live evaluation of each model with its split and accuracy."""
     ev = _events(spark, base_dir)
-    return EV.latest_per_model(_records_from(ev), EV.extract_metrics(EV.live_saves(ev)))
+    return EV.latest_per_model(EV.apply_events(ev), EV.extract_metrics(EV.live_saves(ev)))
 
 
 def evaluations_by_date(spark: SparkSession, base_dir: str, start: str = "2019-01-01",
