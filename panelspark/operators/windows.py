@@ -45,6 +45,7 @@ def lookback_windows(
     horizon: int = HORIZON,
     features: list[str] = FEATURES,
     with_seq: bool = True,
+    carry: list[str] = (),
 ) -> DataFrame:
     """Every `lookback`-row window per ticker with next-row action and forward return.
 
@@ -63,6 +64,7 @@ def lookback_windows(
         F.col("close").alias("last_price"),
         F.lead("close", horizon).over(w).alias("future_price"),
         F.lead("date", horizon).over(w).alias("target_date"),
+        *[F.col(c) for c in carry],
     ]
     if with_seq:
         frame = w.rowsBetween(-(lookback - 1), 0)
@@ -78,6 +80,7 @@ def lookback_windows(
         "future_price",
         "y_return",
         "target_date",
+        *carry,
     ]
     return out.select(*keep)
 

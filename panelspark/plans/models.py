@@ -172,11 +172,14 @@ def sequence_train_evaluate(spark: SparkSession, base_dir: str, cfg=None,
     )
     assigned = SP.stratified_split(keys, "y_action", ["ticker", "end_date"], cfg.test_size, cfg.val_size, cfg.seed)
     split = write_and_read(spark, assigned, job_dir(spark, "window_split", _panel_tag(base_dir), str(cfg.seed)))
-    windows = W.lookback_windows(clean, cfg.lookback, cfg.horizon, cfg.features).join(
-        split.select("ticker", "end_date", "split"), ["ticker", "end_date"]
+    # the split is joined onto the base rows (13 values each), not onto built
+    # windows (lookback x 13 values each), and then carried through the window pass
+    ends = split.select("ticker", F.col("end_date").alias("date"), "split")
+    clean_s = clean.join(ends, ["ticker", "date"], "left")
+    windows = W.lookback_windows(clean_s, cfg.lookback, cfg.horizon, cfg.features, carry=["split"])
+    mean, std = S.scaler_arrays(
+        S.fit_window_scaler(clean_s, None, cfg.lookback, cfg.features, end_flag=F.col("split") == "train")
     )
-    train_keys = split.filter(F.col("split") == "train").select("ticker", "end_date")
-    mean, std = S.scaler_arrays(S.fit_window_scaler(clean, train_keys, cfg.lookback, cfg.features))
     train_w = windows.filter(F.col("split") == "train")
     model, history = SQ.train(train_w, mean, std, cfg)
     held = SQ.score(model, windows.filter(F.col("split").isin("validation", "test")))
