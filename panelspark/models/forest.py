@@ -25,6 +25,7 @@ from panelspark.functions import clip_for_scoring, encode_action
 from panelspark.models import store
 from panelspark.operators import split as SP
 from panelspark.schema import ACTIONS, FEATURES
+from panelspark.session import checkpoint_dir
 
 
 @dataclass
@@ -51,8 +52,12 @@ class ForestConfig:
 
 def _estimator(cfg: ForestConfig) -> tuple[Pipeline, RandomForestClassifier]:
     assembler = VectorAssembler(inputCols=cfg.features, outputCol="features", handleInvalid="error")
+    # node ids cached per row (checkpointed every 10 iterations in the shared
+    # checkpoint folder) and a larger per-pass statistics budget: fewer passes
+    # over the data per tree level for deep trees
     rf = RandomForestClassifier(featuresCol="features", labelCol="label_id", numTrees=cfg.num_trees,
-                                maxDepth=cfg.max_depth, seed=cfg.seed)
+                                maxDepth=cfg.max_depth, seed=cfg.seed, cacheNodeIds=True,
+                                checkpointInterval=10, maxMemoryInMB=512)
     return Pipeline(stages=[assembler, rf]), rf
 
 
@@ -71,6 +76,7 @@ class ForestRun:
 
 def train(spark: SparkSession, train_rows: DataFrame, cfg: ForestConfig) -> tuple[PipelineModel, list[dict]]:
     """Cross-validated search on the training rows, then a refit of the best point on all of them."""
+    checkpoint_dir(spark)  # node-id caching checkpoints into the shared folder
     pipe, rf = _estimator(cfg)
     folds = SP.stratified_folds(train_rows, "label", ["ticker", "date"], cfg.folds, cfg.seed)
     folds = prepare(folds).cache()
