@@ -65,7 +65,9 @@ def idempotent_batch_writer(spark: SparkSession, folder: str):
     """A `foreachBatch` helper: write each micro-batch once to `folder/batch=<id>`.
 
     A batch replayed after a restart finds its folder already committed
-    (`_SUCCESS`) and is skipped, so replays never duplicate rows.
+    (`_SUCCESS`) and is skipped. Writes only ever append (nothing is deleted);
+    if a crash left files of an uncommitted attempt, the replay adds the same
+    rows again and readers collapse such exact copies.
     """
 
     def path_for(batch_id: int) -> str:

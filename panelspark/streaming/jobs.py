@@ -85,7 +85,7 @@ def evaluation_log_stream(spark: SparkSession, base_dir: str, max_files_per_trig
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("evaluation_id"), F.lit(EVENT_BUCKETS)))
         if not ev_done(batch_id):
-            bucketed.write.mode("overwrite").partitionBy("bucket").parquet(ev_path(batch_id))
+            bucketed.write.mode("append").partitionBy("bucket").parquet(ev_path(batch_id))
         if ver_done(batch_id):
             return
         touched = bucketed.select("evaluation_id", "bucket").distinct()
@@ -101,7 +101,7 @@ def evaluation_log_stream(spark: SparkSession, base_dir: str, max_files_per_trig
         versions = touched.select("evaluation_id").join(records, "evaluation_id", "left").select(
             *EV.RECORD_COLUMNS, F.col("saved_at").isNull().alias("deleted"), F.lit(batch_id).alias("version")
         )
-        versions.write.mode("overwrite").parquet(ver_path(batch_id))
+        versions.write.mode("append").parquet(ver_path(batch_id))
 
     q = (
         src.writeStream.foreachBatch(apply_batch)
@@ -158,7 +158,7 @@ def prediction_stream_daily_actions(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if not ver_done(batch_id):
-            batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(ver_path(batch_id))
+            batch.withColumn("version", F.lit(batch_id)).write.mode("append").parquet(ver_path(batch_id))
 
     q = (
         counts.writeStream.outputMode("update").foreachBatch(write_batch)
@@ -173,4 +173,4 @@ def prediction_stream_daily_actions(
     w = Window.partitionBy("model_name", "day", "action")
     return v.withColumn("_v", F.max("version").over(w)).filter(F.col("version") == F.col("_v")).select(
         "model_name", "day", "action", "predictions"
-    )
+    ).distinct()
