@@ -56,9 +56,15 @@ def input_tag(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
+# Version of the on-disk layout of job folders. Streaming checkpoints only
+# resume a plan of the same shape, and saved tables and models follow the code
+# that wrote them, so a change of either bumps this and starts fresh folders.
+LAYOUT_VERSION = "v2"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder of one job over one input (for checkpoints and streaming sinks)."""
-    return f"{checkpoint_dir(spark)}/panelspark/{job}/{input_tag(*inputs)}"
+    return f"{checkpoint_dir(spark)}/panelspark/{LAYOUT_VERSION}/{job}/{input_tag(*inputs)}"
 
 
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
