@@ -223,7 +223,8 @@ def tagged_spans(texts: list[str], model: TaggerModel) -> list[list[Span]]:
             while last + 1 < len(labels) and LABELS[labels[last + 1]] == f"I-{LABELS[label][2:]}":
                 last += 1
             begin, end = spans[t][0], spans[last][1]
-            while begin < end and not texts[i][begin].isalnum():
+            begin = texts[i].find("=", begin, end - 8) + 1 or begin  # name=value
+            while begin < end and not (texts[i][begin].isalnum() or texts[i][begin] == "+"):
                 begin += 1
             while end > begin and not texts[i][end - 1].isalnum():
                 end -= 1
