@@ -24,6 +24,10 @@ from panelspark.llm.texts import WORD_PATTERN, read, stored
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 SHARDS = 64
+#: Words in one file of a shard, about; a larger shard is several files.
+FILE_WORDS = 50_000_000
+#: Slices of a source's line, each sorted in one task.
+SLICES = 4096
 #: Blocks that the whole mix has per shard, about.
 BLOCKS_PER_SHARD = 256
 SEED = 17
@@ -98,7 +102,7 @@ def placed(rows: DataFrame, plan: DataFrame, repeats: int = MAX_REPEATS) -> Data
     that lies before the target, so a source misses its target by half a
     document at most.
     """
-    line = running_start(rows, ["source"], "_order", F.col("_words"), "_start").join(
+    line = running_start(rows, ["source"], "_order", F.col("_words"), "_start", SLICES).join(
         plan, F.col("source").eqNullSafe(F.col("_source")))
     middles = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)),
                           lambda r: F.col("_start") + F.col("_words") / 2 + r * F.col("source_size"))
@@ -108,7 +112,10 @@ def placed(rows: DataFrame, plan: DataFrame, repeats: int = MAX_REPEATS) -> Data
 
 
 def mix(docs: DataFrame, shards: int = SHARDS, weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """The mixed corpus: rows of `docs` as often as the mix takes them, one partition per shard, shuffled.
+    """The mixed corpus: rows of `docs` as often as the mix takes them, dealt over shards and shuffled.
+
+    A shard is one partition, or several in a row if it is large; its documents
+    lie in random order over all of them.
 
     `docs` has doc_id, text and source; all columns return as they were. Null is
     a source like any other, the last in order. Null and empty texts have no
@@ -117,10 +124,12 @@ def mix(docs: DataFrame, shards: int = SHARDS, weights: tuple[float, ...] = WEIG
     """
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["doc_id"], docs["text"], docs["source"])
     rows = measured(whole, seed).drop("doc_id", "text")
-    copies = placed(rows, recipe(rows, shards, weights, seed)).select(
-        "doc", "_order", F.posexplode("_shards").alias("copy", "shard"))
-    return (copies.repartitionById(shards, F.col("shard"))
-            .sortWithinPartitions(F.xxhash64("_order", "copy")).select("doc.*"))
+    plan = recipe(rows, shards, weights, seed)
+    files = 1 + int(plan.agg(F.sum("source_size")).first()[0] or 0) // (shards * FILE_WORDS)
+    copies = placed(rows, plan).select("doc", "_order", F.posexplode("_shards").alias("copy", "shard"))
+    turn = F.xxhash64("_order", "copy")
+    file = F.least(F.floor((turn / F.lit(2.0**64) + 0.5) * files).cast("int"), F.lit(files - 1))
+    return copies.repartitionById(shards * files, F.col("shard") * files + file).sortWithinPartitions(turn).select("doc.*")
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,6 +39,14 @@ def test_mix_meets_targets_and_agrees_between_runs(spark):
     assert len(sizes) == 8 and max(sizes) < 1.3 * min(sizes)
 
 
+def test_large_shards_are_several_files(spark, monkeypatch):
+    docs = rows_of(spark)
+    whole = sorted(map(str, M.mix(docs, shards=4).collect()))
+    monkeypatch.setattr(M, "FILE_WORDS", 5000)
+    mixed = M.mix(docs, shards=4)
+    assert mixed.rdd.getNumPartitions() == 16 and sorted(map(str, mixed.collect())) == whole
+
+
 def test_empty_table(spark):
     assert M.mix(rows_of(spark).limit(0)).count() == 0
 
