@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sampled(df: DataFrame, most: int, *by: str) -> DataFrame:
+    """`most` rows, or all if fewer, picked by a hash of the columns `by`.
+
+    A first cut leaves about twice as many, so that tasks don't each send the
+    driver `most` rows.
+    """
+    share = min(1.0, 2 * most / max(1, df.count()))
+    turn = F.xxhash64(*by)
+    return df.where(turn / F.lit(2.0**64) + 0.5 <= share).orderBy(turn, *by).limit(most)
+
+
 def map_texts(df: DataFrame, text: str, keep: list[str], made: str,
               measure: Callable[[list[str | None]], list[list]]) -> DataFrame:
     """The columns `keep` and those that `measure` makes of whole texts.

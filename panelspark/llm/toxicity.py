@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.texts import map_texts, read
+from panelspark.llm.texts import map_texts, read, sampled
 
 WINDOW_WORDS = 6
 LEVEL = 3
@@ -118,9 +118,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_D
 
     The ids are picked first, so that only their texts are looked up and sent.
     """
-    by_hash = F.xxhash64("doc_id")
-    classes = [labels.where(F.col("toxic") == y).select("doc_id", "toxic").distinct().orderBy(by_hash, "doc_id").limit(most)
-               for y in (0, 1)]
+    classes = [sampled(labels.where(F.col("toxic") == y).select("doc_id", "toxic").distinct(), most, "doc_id") for y in (0, 1)]
     picked = F.broadcast(classes[0].union(classes[1]))
     rows = docs.where("text is not null").select("doc_id", "text").join(picked, "doc_id").collect()
     return [(r["text"], r["toxic"]) for r in sorted(rows, key=lambda r: (r["doc_id"] * 0x9E3779B97F4A7C15 % 2**64, r["text"]))]

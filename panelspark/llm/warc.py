@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.texts import read, stored
+from panelspark.llm.texts import read, sampled, stored
 from panelspark.session import job_dir
 
 #: Payloads from this size on are archived once, and revisited by their copies.
@@ -88,8 +88,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """
     columns = ["page_id", "url", "payload_digest", "payload_bytes", "refers_to", "html"]
     pages = pages.select("page_id", "url", "html")
-    sample = (pages.select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS).alias("html"))
-              .orderBy(F.xxhash64("page_id", "url")).limit(SAMPLE_RECORDS).collect())
+    sample = sampled(pages, SAMPLE_RECORDS, "page_id", "url").withColumn("html", F.substring("html", 1, SAMPLE_CHARS)).collect()
     dictionary = build_dictionary([record(
         r["page_id"], r["url"], hashlib.sha256((r["html"] or "").encode()).hexdigest(), len(r["html"] or ""), None, r["html"], date)
         for r in sample])
