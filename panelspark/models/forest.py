@@ -36,7 +36,7 @@ class ForestConfig:
     val_size: float = 0.2
     seed: int = SP.SEED
     num_trees: int = 100
-    max_depth: int = 12
+    max_depth: int = 30  # the deepest Spark grows; in effect no limit
     leaf_grid: list[int] = field(default_factory=lambda: [1, 5])
     subset_grid: list[str] = field(default_factory=lambda: ["sqrt", "0.5"])
     folds: int = 3

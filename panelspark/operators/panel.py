@@ -1,8 +1,8 @@
 """Panel curation, cleaning, labelling, scans and profiles.
 
-All operators are plain DataFrame plans. Deduplication is a hash aggregate on
-(ticker, date) with a map-side partial step, so repeated loads collapse before
-the shuffle; the hot ticker is spread over its dates, so no key is skewed.
+All operators are plain DataFrame plans. Deduplication is an aggregate on
+(ticker, date). Jobs that need whole histories shuffle by ticker first, and the
+aggregate then works within these partitions.
 """
 
 from __future__ import annotations
@@ -281,3 +281,27 @@ def coerce_numeric(df: DataFrame, features: list[str], label_col: str) -> DataFr
     for c in features:
         keep = keep & F.col(c).isNotNull() & ~F.isnan(c)
     return out.filter(keep)
+
+
+def feature_skew(panel: DataFrame, served: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Per feature, over the (ticker, date) pairs in both tables: usable values on either side and their differences.
+
+    A value is usable if it is neither NULL, NaN nor infinite.
+    """
+    values = lambda side: F.array(*[F.when(is_finite(f), F.col(f)) for f in features]).alias(side)
+    both = panel.select("ticker", "date", values("a")).join(served.select("ticker", "date", values("b")), ["ticker", "date"])
+    named = F.arrays_zip(F.array(*[F.lit(f) for f in features]).alias("feature"), "a", "b")
+    a, b = F.col("a"), F.col("b")
+    gap = F.abs(a - b)
+    found = both.select(F.inline(named)).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count(gap).alias("compared"),
+        F.count_if(a.isNotNull() & b.isNull()).alias("only_panel"),
+        F.count_if(a.isNull() & b.isNotNull()).alias("only_service"),
+        F.count_if(a != b).alias("differing"),
+        F.avg(gap).alias("mean_abs_diff"),
+        F.max(gap).alias("max_abs_diff"),
+    )
+    # features are reported also when the tables share no pair
+    return panel.sparkSession.createDataFrame([(f,) for f in features], "feature string").join(found, "feature", "left").fillna(
+        0, subset=["pairs", "compared", "only_panel", "only_service", "differing"])

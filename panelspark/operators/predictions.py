@@ -11,8 +11,6 @@ ticker spreads over many keys instead of landing in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,27 +18,27 @@ from panelspark.functions import normalize_action
 from panelspark.schema import ACTIONS
 
 
-def unique_predictions(log: DataFrame) -> DataFrame:
-    """One row per prediction_id.
+def unique_predictions(log: DataFrame, *columns: str) -> DataFrame:
+    """One row per prediction_id, with the named columns.
 
-    Rows sharing an id are exact copies, so a plain `distinct` is the same as
-    deduplicating by id, and it runs as a hash aggregate that folds copies
-    map-side (a keyed dropDuplicates needs sort-based `first` buffers).
+    Rows sharing an id are exact copies, so a plain `distinct` over the id and
+    the columns in use is the same as deduplicating by id; only these are read
+    and shuffled, and copies are folded before the shuffle.
     """
-    return log.distinct()
+    return log.select("prediction_id", *columns).distinct()
 
 
 def with_action(log: DataFrame, missing: str | None = None) -> DataFrame:
     return log.withColumn("action", normalize_action("predicted_action", missing))
 
 
-def day_map(clean: DataFrame, floor: dt.date | None) -> DataFrame:
+def day_map(clean: DataFrame) -> DataFrame:
     """(ticker, day) -> the clean row dated `day` (if any) and the first clean row after `day`.
 
     Each clean row D, with previous clean date P and next clean row N, answers
     for the days P+1 .. D: on those before D its next row is D itself; on D
     the row at the day is D and the next row is N. The first row of a ticker
-    also answers for the days from `floor`. Every (ticker, day) appears once.
+    also answers for the day before it. Every (ticker, day) appears once.
     Columns: ticker, day, at_label, at_close, next_date, next_label, next_close.
     """
     w = Window.partitionBy("ticker").orderBy("date")
@@ -51,8 +49,7 @@ def day_map(clean: DataFrame, floor: dt.date | None) -> DataFrame:
         F.lead("label").over(w).alias("_nl"),
         F.lead("close").over(w).alias("_nc"),
     )
-    first = F.lit(floor) if floor is not None else F.col("date")
-    start = F.when(F.col("_prev").isNotNull(), F.date_add(F.col("_prev"), 1)).otherwise(F.least(first, F.col("date")))
+    start = F.coalesce(F.date_add("_prev", 1), F.date_sub("date", 1))
     c = c.withColumn("day", F.explode(F.sequence(start, F.col("date"))))
     on_row = F.col("day") == F.col("date")
     return c.select(
@@ -65,24 +62,22 @@ def day_map(clean: DataFrame, floor: dt.date | None) -> DataFrame:
     )
 
 
-def min_as_of(preds: DataFrame) -> dt.date | None:
-    """Earliest as_of_date (a one-value aggregate on one column)."""
-    return preds.agg(F.min("as_of_date")).first()[0]
-
-
 def _with_days(preds: DataFrame, clean: DataFrame) -> DataFrame:
-    """Predictions joined to the day map on (ticker, as_of_date): one equi-join for every lookup."""
-    m = day_map(clean, min_as_of(preds)).withColumnRenamed("day", "as_of_date")
-    return preds.join(m, ["ticker", "as_of_date"])
+    """Predictions joined to the day map on ticker and day: one equi-join for every lookup.
+
+    All days before a ticker's first row have the same answer, so they are
+    looked up as the day before it, however far back a date lies.
+    """
+    firsts = clean.groupBy("ticker").agg(F.date_sub(F.min("date"), 1).alias("_before"))
+    dated = preds.join(firsts, "ticker").withColumn("day", F.greatest("as_of_date", "_before")).drop("_before")
+    return dated.join(day_map(clean), ["ticker", "day"]).drop("day")
 
 
 def truth_pairs(preds: DataFrame, clean: DataFrame) -> DataFrame:
     """Evaluated (true, predicted) pairs: forest truth is the row at as_of_date, sequence truth the next row."""
-    p = with_action(unique_predictions(preds)).filter(F.col("action").isin(*ACTIONS)).filter(
-        F.col("model_type").isin("random_forest", "lstm")
-    )
-    p = p.select("prediction_id", "model_name", "model_type", "ticker", "as_of_date", "action",
-                 "prob_buy", "prob_sell", "prob_hold", "predicted_return")
+    p = with_action(unique_predictions(
+        preds, "model_name", "model_type", "ticker", "as_of_date", "predicted_action", "prob_buy", "prob_sell", "prob_hold",
+    )).filter(F.col("action").isin(*ACTIONS)).filter(F.col("model_type").isin("random_forest", "lstm")).drop("predicted_action")
     j = _with_days(p, clean)
     truth = F.when(F.col("model_type") == "random_forest", F.col("at_label")).otherwise(F.col("next_label"))
     return j.withColumn("true_label", truth).filter(F.col("true_label").isNotNull()).drop(
@@ -154,9 +149,8 @@ def class_report(confusion_df: DataFrame, group: str = "model_name") -> DataFram
 
 def return_pairs(preds: DataFrame, clean: DataFrame) -> DataFrame:
     """Predictions with a usable return: p0 = close at as_of_date, y = close of the next clean row."""
-    p = unique_predictions(preds).filter(
-        F.col("predicted_return").isNotNull() & ~F.isnan("predicted_return")
-    ).select("prediction_id", "model_name", "model_type", "ticker", "as_of_date", "predicted_return")
+    p = unique_predictions(preds, "model_name", "model_type", "ticker", "as_of_date", "predicted_return").filter(
+        F.col("predicted_return").isNotNull() & ~F.isnan("predicted_return"))
     j = _with_days(p, clean).select(*p.columns, F.col("at_close").alias("p0"), F.col("next_close").alias("y"))
     return j.filter(F.col("p0").isNotNull() & F.col("y").isNotNull() & (F.col("p0") != 0))
 
@@ -211,7 +205,10 @@ def backfill(preds: DataFrame, clean: DataFrame, model_name: str) -> DataFrame:
     The target row is the row at as_of_date for a forest and the next clean row
     for a sequence model; several predictions on one row keep the latest request.
     """
-    p = with_action(unique_predictions(preds).filter(F.col("model_name") == model_name)).filter(
+    p = with_action(unique_predictions(
+        preds.filter(F.col("model_name") == model_name),
+        "requested_at", "model_type", "ticker", "as_of_date", "predicted_action", "predicted_return",
+    )).filter(
         F.col("action").isNotNull() & F.col("model_type").isin("random_forest", "lstm")
     )
     p = p.select("prediction_id", "requested_at", "model_type", "ticker", "as_of_date", "action", "predicted_return")
@@ -237,6 +234,6 @@ def backfill(preds: DataFrame, clean: DataFrame, model_name: str) -> DataFrame:
 
 def most_logged_model(preds: DataFrame) -> str | None:
     """Model with the most logged predictions (ties: smallest name)."""
-    top = (unique_predictions(preds).groupBy("model_name").agg(F.count(F.lit(1)).alias("n"))
+    top = (unique_predictions(preds, "model_name").groupBy("model_name").agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.desc("n"), "model_name").limit(1).collect())
     return top[0]["model_name"] if top else None

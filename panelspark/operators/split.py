@@ -109,36 +109,25 @@ def random_holdout(df: DataFrame, keys: list[str], share: float = 0.2, seed: int
 
 
 def balanced_copies(df: DataFrame, label_col: str, keys: list[str], seed: int = SEED) -> DataFrame:
-    """Resample rows so each present class gets an equal share of N draws.
-
-    N = rows; with k present classes, class c receives T_c = N/k draws (the
-    remainder going one each to the first classes in name order). Within a
-    class, rows in seeded hash order receive floor or ceil of T_c / n_c copies
-    by systematic sampling, so the class total is exactly T_c and every draw
-    has probability proportional to N / (k n_c). Returns rows drawn at least
-    once with `copies`.
+    """Draw as many rows as there are, with replacement, equally many of each present class.
+
+    A class gets N/k of the N draws (the remainder going one each to the first
+    classes in name order); each draw picks a row of its class by seeded rank.
+    Draws are counted per rank before they meet the rows. Returns the rows drawn
+    at least once with `copies`. The driver sees one count per class.
     """
-    r = hash_rank(df, label_col, keys, seed)
-    classes = r.groupBy(label_col).agg(F.first("_class_n").alias("_nc"))
-    wc = Window.orderBy(label_col)  # at most three rows
-    classes = classes.select(
-        label_col,
-        (F.row_number().over(wc) - 1).alias("_ci"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_k"),
-        F.sum("_nc").over(Window.partitionBy()).alias("_N"),
-    )
-    classes = classes.withColumn(
-        "_T",
-        F.floor(F.col("_N") / F.col("_k")) + F.when(F.col("_ci") < F.pmod(F.col("_N"), F.col("_k")), 1).otherwise(0),
-    )
-    j = r.join(F.broadcast(classes.select(label_col, "_T")), label_col)
-    rank, n, t = F.col("_rank"), F.col("_class_n"), F.col("_T")
-    copies = F.floor(rank * t / n) - F.floor((rank - 1) * t / n)
-    return (
-        j.withColumn("copies", copies.cast("bigint"))
-        .filter(F.col("copies") > 0)
-        .drop("_rank", "_class_n", "_T")
-    )
+    sizes = sorted((r[label_col], r["count"]) for r in df.filter(F.col(label_col).isNotNull()).groupBy(label_col).count().collect())
+    if not sizes:
+        return df.limit(0).withColumn("copies", F.lit(0).cast("bigint"))
+    names, counts = (F.array(*[F.lit(v) for v in col]) for col in zip(*sizes))
+    draws = df.sparkSession.range(sum(n for _, n in sizes)).withColumn("_turn", F.pmod("id", F.lit(len(sizes))).cast("int"))
+    drawn = draws.select(
+        F.get(names, "_turn").alias("_class"),
+        (F.pmod(F.xxhash64(F.lit(f"draw {seed}"), "id"), F.get(counts, "_turn")) + 1).alias("_pick"),
+    ).groupBy("_class", "_pick").agg(F.count(F.lit(1)).alias("copies"))
+    ranked = hash_rank(df, label_col, keys, seed)
+    return ranked.join(drawn, (F.col(label_col) == F.col("_class")) & (F.col("_rank") == F.col("_pick"))).drop(
+        "_rank", "_class_n", "_class", "_pick")
 
 
 def chronological_split(

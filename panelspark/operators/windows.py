@@ -88,20 +88,18 @@ def lookback_windows(
 def latest_windows(
     clean: DataFrame, lookback: int = LOOKBACK, features: list[str] = FEATURES
 ) -> DataFrame:
-    """Per ticker with at least `lookback` clean rows: the newest `lookback` rows as one window."""
-    w = ticker_order()
-    frame = w.rowsBetween(-(lookback - 1), 0)
-    out = clean.select(
-        "ticker",
-        F.col("date").alias("end_date"),
-        F.row_number().over(w).alias("_rn"),
-        F.lead("date", 1).over(w).alias("_next"),
-        F.collect_list(F.array(*[F.col(f) for f in features])).over(frame).alias("seq"),
-        F.col("close").alias("last_price"),
-    )
-    return out.filter(F.col("_next").isNull() & (F.col("_rn") >= lookback)).select(
-        "ticker", "end_date", "seq", "last_price"
+    """Per ticker with at least `lookback` clean rows: the newest `lookback` rows as one window.
+
+    Older rows are dropped before any window is built.
+    """
+    newest = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    rows = clean.withColumn("_age", F.row_number().over(newest)).filter(F.col("_age") <= lookback)
+    out = rows.groupBy("ticker").agg(
+        F.max("date").alias("end_date"),
+        F.sort_array(F.collect_list(F.struct("date", F.array(*[F.col(f) for f in features]).alias("x")))).alias("_rows"),
+        F.max_by("close", "date").alias("last_price"),
     )
+    return out.filter(F.size("_rows") == lookback).select("ticker", "end_date", F.col("_rows.x").alias("seq"), "last_price")
 
 
 def window_counts(clean: DataFrame, lookback: int = LOOKBACK, horizon: int = HORIZON) -> DataFrame:

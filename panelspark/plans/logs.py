@@ -49,9 +49,9 @@ def latest_evaluation_per_model(spark: SparkSession, base_dir: str) -> DataFrame
     return EV.latest_per_model(EV.apply_events(ev), EV.extract_metrics(EV.live_saves(ev)))
 
 
-def evaluations_by_date(spark: SparkSession, base_dir: str, start: str = "2019-01-01",
-                        end: str = "2026-12-31") -> DataFrame:
-    """Live evaluations whose evaluation time falls on UTC days start..end inclusive."""
+def evaluations_by_date(spark: SparkSession, base_dir: str, start: str | None = None,
+                        end: str | None = None) -> DataFrame:
+    """Live evaluations whose evaluation time falls on UTC days start..end inclusive; a missing bound is open."""
     rec = _records(spark, base_dir)
     return rec.filter(TR.utc_range(F.col("evaluation_timestamp"), start, end)).select(
         "evaluation_id", "model_name", "dataset_type", "evaluation_timestamp", "visualization_path", "metrics_json"
@@ -101,9 +101,22 @@ FROM training_requests WHERE status IN ('pending', 'in_progress')
 """
 
 
-def training_requests_by_date(spark: SparkSession, base_dir: str, start: str = "2019-01-01",
-                              end: str = "2026-12-31") -> DataFrame:
-    """Training requests made on UTC days start..end inclusive."""
+def training_requests_delete(spark: SparkSession, base_dir: str, request_ids: DataFrame | None = None) -> DataFrame:
+    """Delete requests by id (by default all cancelled ones) and write the remaining request log."""
+    requests = _requests(spark, base_dir)
+    ids = requests.filter(F.col("status") == "cancelled") if request_ids is None else request_ids
+    out = job_dir(spark, "training_requests", table_path(base_dir, "training_requests"))
+    return write_and_read(spark, TR.without(requests, ids), out)
+
+
+REQUESTS_AFTER_DELETE_SQL = """
+SELECT * FROM training_requests WHERE request_id NOT IN (SELECT request_id FROM training_requests WHERE status = 'cancelled')
+"""
+
+
+def training_requests_by_date(spark: SparkSession, base_dir: str, start: str | None = None,
+                              end: str | None = None) -> DataFrame:
+    """Training requests made on UTC days start..end inclusive; a missing bound is open."""
     return TR.by_date(_requests(spark, base_dir), start, end)
 
 
@@ -112,7 +125,7 @@ def requests_by_date_sql(start: str, end: str) -> str:
 WHERE CAST(timezone('UTC', request_timestamp) AS DATE) BETWEEN DATE '{start}' AND DATE '{end}'"""
 
 
-TRAINING_BY_DATE_SQL = requests_by_date_sql("2019-01-01", "2026-12-31")
+TRAINING_BY_DATE_SQL = "SELECT * FROM training_requests"
 
 
 def latest_training_request_per_model(spark: SparkSession, base_dir: str) -> DataFrame:

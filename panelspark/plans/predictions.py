@@ -19,7 +19,7 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def action_normalize_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised action (buy / sell / hold / none) and class id of each logged prediction."""
-    p = PR.unique_predictions(_log(spark, base_dir))
+    p = PR.unique_predictions(_log(spark, base_dir), "model_type", "predicted_action")
     act = normalize_action("predicted_action", "none")
     return p.select("prediction_id", "model_type", act.alias("action")).withColumn(
         "class_id", encode_action("action")
@@ -36,7 +36,7 @@ SELECT prediction_id, model_type, action,
 
 def prediction_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price forecast last_price * (1 + predicted_return) per logged prediction."""
-    p = PR.unique_predictions(_log(spark, base_dir))
+    p = PR.unique_predictions(_log(spark, base_dir), "ticker", "as_of_date", "last_price", "predicted_return")
     return p.select(
         "prediction_id", "ticker", "as_of_date", "last_price", "predicted_return",
         (F.col("last_price") * (1 + F.col("predicted_return"))).alias("predicted_price"),
@@ -51,7 +51,8 @@ SELECT DISTINCT ON (prediction_id) prediction_id, ticker, as_of_date, last_price
 
 def predicted_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model and ticker: predictions with an action and their as-of date range."""
-    p = PR.unique_predictions(_log(spark, base_dir)).filter(F.col("predicted_action").isNotNull())
+    p = PR.unique_predictions(
+        _log(spark, base_dir).filter(F.col("predicted_action").isNotNull()), "model_name", "ticker", "as_of_date")
     return p.groupBy("model_name", "ticker").agg(
         F.count(F.lit(1)).alias("predictions"),
         F.min("as_of_date").alias("first_as_of"),

@@ -55,7 +55,7 @@ def quotes_stream_label(spark: SparkSession, base_dir: str, max_files_per_trigge
     """Clean and label each panel load as it arrives, appending to the processed table."""
     root = job_dir(spark, "processed_stream", table_path(base_dir, "featured_quotes"))
     src = read_stream(spark, base_dir, "featured_quotes", max_files_per_trigger)
-    check_features(src.columns)
+    check_features(spark.read.parquet(table_path(base_dir, "featured_quotes")).columns)  # as stored, not as declared
     processed = P.preprocess(src)
     run_to_end(file_sink(processed, f"{root}/processed", f"{root}/_checkpoints/processed"))
     return spark.read.parquet(f"{root}/processed").select(*processed.columns)
