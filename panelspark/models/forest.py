@@ -66,14 +66,6 @@ def prepare(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label_id", encode_action("label").cast("double"))
 
 
-@dataclass
-class ForestRun:
-    model: PipelineModel
-    cv: DataFrame
-    report: DataFrame
-    scored: DataFrame
-
-
 def train(spark: SparkSession, train_rows: DataFrame, cfg: ForestConfig) -> tuple[PipelineModel, list[dict]]:
     """Cross-validated search on the training rows, then a refit of the best point on all of them."""
     checkpoint_dir(spark)  # node-id caching checkpoints into the shared folder
@@ -84,7 +76,7 @@ def train(spark: SparkSession, train_rows: DataFrame, cfg: ForestConfig) -> tupl
             .addGrid(rf.featureSubsetStrategy, cfg.subset_grid).build())
     evaluator = MulticlassClassificationEvaluator(labelCol="label_id", predictionCol="prediction",
                                                   metricName="f1")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, numFolds=cfg.folds, foldCol="fold",
                         parallelism=cfg.parallelism, seed=cfg.seed)
     cv_model = cv.fit(folds)
     results = []

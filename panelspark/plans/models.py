@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 from panelspark.models import evaluation as MEV
 from panelspark.models import forest as RF
 from panelspark.models import store
+from panelspark.operators import evaluation_log as EV
 from panelspark.operators import panel as P
 from panelspark.operators import split as SP
+from panelspark.operators.predictions import class_report
 from panelspark.plans.quotes import load_clean_panel
 from panelspark.schema import FEATURES
 from panelspark.session import job_dir, write_and_read
@@ -55,15 +57,20 @@ def forest_train_evaluate(spark: SparkSession, base_dir: str, cfg: RF.ForestConf
         F.col("split").alias("dataset_type"), F.col("label").alias("true_label"),
         F.col("predicted_action").alias("predicted_label"),
     )
-    report_rows = MEV.split_report(scored).collect()
-    report = spark.createDataFrame([tuple(r) for r in report_rows], REPORT_SCHEMA)
-    append_evaluation_events(spark, MEV.evaluation_records(report, model_name), base_dir)
+    cells = kept_small(MEV.split_confusion(scored))
+    report = kept_small(class_report(cells, "dataset_type").select(*REPORT_SCHEMA.fieldNames()))
+    append_evaluation_events(spark, MEV.evaluation_records(cells, model_name), base_dir)
     path = RF.save(spark, model, forest_model_root(spark, base_dir), {"model_name": model_name})
     spark.createDataFrame(cv).write.parquet(f"{path}/cv_results")
     log.info("forest saved to %s", path)
     return report
 
 
+def kept_small(df: DataFrame) -> DataFrame:
+    """A result of a few rows (cells or scores per split), computed once and held by the driver."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def evaluation_events_dir(spark: SparkSession, base_dir: str) -> str:
     """Change-feed folder the training jobs append their evaluation save events to."""
     return job_dir(spark, "evaluation_events", _panel_tag(base_dir))
@@ -186,16 +193,11 @@ def sequence_train_evaluate(spark: SparkSession, base_dir: str, cfg=None,
     held = held.select(F.col("split").alias("dataset_type"), F.col("y_action").alias("true_label"),
                        F.col("predicted_action").alias("predicted_label"), "last_price", "future_price",
                        "predicted_return").cache()
-    report = MEV.split_report(held).collect()
-    prices = {r["dataset_type"]: r for r in MEV.price_metrics(held).collect()}
+    cells, prices = kept_small(MEV.split_confusion(held)), kept_small(MEV.price_metrics(held))
     held.unpersist()
-    rows = []
-    for r in report:
-        pm = prices.get(r["dataset_type"])
-        rows.append(tuple(r) + ((pm["mae"], pm["rmse"], pm["mape"], pm["r2"]) if pm else (None,) * 4))
-    out = spark.createDataFrame(rows, SEQ_REPORT_SCHEMA)
-    append_evaluation_events(spark, MEV.evaluation_records(out.select(*REPORT_SCHEMA.fieldNames()), model_name),
-                             base_dir)
+    report = class_report(cells, "dataset_type").join(prices, "dataset_type", "left")
+    out = kept_small(report.select(*SEQ_REPORT_SCHEMA.fieldNames()))
+    append_evaluation_events(spark, MEV.evaluation_records(cells, model_name, prices), base_dir)
     path = store.new_version(sequence_model_root(spark, base_dir))
     model.write().save(f"{path}/model")
     spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)], "epoch int, loss double").write.parquet(
@@ -372,3 +374,34 @@ def run_pipeline(spark: SparkSession, base_dir: str, request: str | dict | None
     if model_type == "random_forest":
         return forest_train_evaluate(spark, base_dir, cfg)
     return sequence_train_evaluate(spark, base_dir, cfg)
+
+
+def whole_evaluation_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The evaluation log of the change feed and of our own training runs together."""
+    feed = read_table(spark, base_dir, "evaluation_events")
+    own = spark.read.schema(feed.schema).parquet(evaluation_events_dir(spark, base_dir))
+    return EV.apply_events(feed.unionByName(own))
+
+
+def training_results_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest forest and sequence runs as the evaluation log holds them, per split, beside the
+    best accuracy that the change feed has logged for that split."""
+    _forest(spark, base_dir)
+    _sequence(spark, base_dir)
+    own = spark.read.parquet(evaluation_events_dir(spark, base_dir)).filter(F.col("op") == "save")
+    newest = own.filter(F.col("model_name").isin("random_forest", "sequence_mlp")).groupBy("model_name", "dataset_type").agg(
+        F.max_by("evaluation_id", "event_time").alias("evaluation_id"))
+    v = F.try_parse_json("metrics_json")
+    number = lambda path: F.try_variant_get(v, path, "double")
+    logged = whole_evaluation_log(spark, base_dir).join(newest.select("evaluation_id"), "evaluation_id", "left_semi").select(
+        F.when(F.col("model_name") == "random_forest", "rf").otherwise("lstm").alias("model_type"),
+        "dataset_type", "evaluation_id", "model_name",
+        F.try_variant_get(v, "$.confusion_matrix", "array<array<bigint>>").alias("confusion_matrix"),
+        number("$.accuracy").alias("accuracy"),
+        number("$['macro avg']['f1-score']").alias("macro_f1"),
+        number("$['weighted avg']['f1-score']").alias("weighted_f1"),
+        *[number(f"$.price_regression.{m}").alias(m) for m in ("mae", "rmse", "mape", "r2")],
+    )
+    feed = EV.apply_events(read_table(spark, base_dir, "evaluation_events"))
+    best = feed.groupBy("dataset_type").agg(F.max(EV.json_number(v, "$.accuracy")).alias("best_logged_accuracy"))
+    return logged.join(best, "dataset_type", "left").select(*logged.columns, "best_logged_accuracy")

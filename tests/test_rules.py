@@ -124,3 +124,21 @@ def test_text_is_no_metric(spark):
     report = '{"buy": {"precision": "0.9", "recall": 0.5}, "accuracy": 1}'
     row = EV.extract_metrics(spark.createDataFrame([("e", report)], "evaluation_id string, metrics_json string")).first()
     assert (row["precision_buy"], row["recall_buy"], row["accuracy"]) == (0.0, 0.5, 1.0)
+
+
+def test_training_runs_are_in_the_evaluation_log(spark, odd):
+    from panelspark.models import forest as RF
+    from panelspark.models import sequence as SQ
+    from panelspark.plans import models as M
+
+    before = L.evaluation_summary(spark, odd).collect()
+    M.forest_train_evaluate(spark, odd, RF.ForestConfig(num_trees=3, max_depth=4, leaf_grid=[1], subset_grid=["sqrt"], folds=2))
+    M.sequence_train_evaluate(spark, odd, SQ.SequenceConfig(max_iter=5, units=4))
+    rows = {(r["model_type"], r["dataset_type"]): r for r in M.training_results_review(spark, odd).collect()}
+    assert set(rows) == {(m, d) for m in ("rf", "lstm") for d in ("validation", "test")}
+    for (kind, _), r in rows.items():
+        m = r["confusion_matrix"]
+        assert r["accuracy"] == pytest.approx(sum(m[i][i] for i in range(3)) / sum(map(sum, m)))
+        assert (r["mae"] is None) == (kind == "rf") and 0 < r["best_logged_accuracy"] <= 1
+    assert M.whole_evaluation_log(spark, odd).count() == L.evaluation_log_apply(spark, odd).count() + 4
+    assert sorted(map(str, before)) == sorted(map(str, L.evaluation_summary(spark, odd).collect()))
