@@ -58,6 +58,18 @@ def evaluations_by_date(spark: SparkSession, base_dir: str, start: str | None =
     )
 
 
+def evaluation_log_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit trail: every version of each evaluation record, what made it and how long it held."""
+    return EV.versions(_events(spark, base_dir))
+
+
+def model_degradation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model, the newest validation accuracy, price R-squared and overfitting gap against the alert limits."""
+    runs = TR.run_summary(read_table(spark, base_dir, "training_epochs")).join(
+        _requests(spark, base_dir).select("request_id", "model_name", "request_timestamp"), "request_id")
+    return EV.degradation_alerts(_records(spark, base_dir), runs)
+
+
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "training_requests")
 

@@ -142,3 +142,48 @@ def test_training_runs_are_in_the_evaluation_log(spark, odd):
         assert (r["mae"] is None) == (kind == "rf") and 0 < r["best_logged_accuracy"] <= 1
     assert M.whole_evaluation_log(spark, odd).count() == L.evaluation_log_apply(spark, odd).count() + 4
     assert sorted(map(str, before)) == sorted(map(str, L.evaluation_summary(spark, odd).collect()))
+
+
+def test_last_versions_are_the_log(spark, odd):
+    import json
+
+    def read(text):
+        try:
+            return json.loads(text)
+        except (TypeError, ValueError):
+            return text
+
+    rows = L.evaluation_log_versions(spark, odd).collect()
+    last = {r["evaluation_id"]: r for r in rows if r["valid_to"] is None and r["op"] != "delete"}
+    log = {r["evaluation_id"]: r for r in L.evaluation_log_apply(spark, odd).collect()}
+    assert last.keys() == log.keys()
+    for i, r in log.items():
+        assert read(last[i]["metrics_json"]) == read(r["metrics_json"])
+        assert [last[i][c] for c in ("model_name", "dataset_type", "evaluation_timestamp")] == [r[c] for c in ("model_name", "dataset_type", "evaluation_timestamp")]
+    for i in {r["evaluation_id"] for r in rows}:
+        mine = sorted((r for r in rows if r["evaluation_id"] == i), key=lambda r: r["version"])
+        assert [r["version"] for r in mine] == list(range(1, len(mine) + 1))
+        assert [r["valid_to"] for r in mine[:-1]] == [r["event_time"] for r in mine[1:]]
+
+
+def test_versions_of_one_record(spark):
+    at = lambda i: dt.datetime(2024, 1, 1, i, tzinfo=UTC)
+    ops = [("merge", '{"x": 1}'), ("save", '{"a": 1, "b": {"c": 2}}'), ("merge", '{"a": 5}'), ("merge", "[1]"), ("merge", '{"n": null}'),
+           ("delete", None), ("delete", None), ("merge", '{"y": 1}'), ("save", "broken {"), ("merge", '{"z": 1}')]
+    rows = [(i, "e", op, "m" if op == "save" else None, "test", None, None, text, at(i)) for i, (op, text) in enumerate(ops)]
+    got = EV.versions(spark.createDataFrame(rows + rows[:3], TABLE_SCHEMAS["evaluation_events"])).orderBy("version").collect()
+    assert [(r["event_id"], r["model_name"], r["metrics_json"]) for r in got] == [
+        (1, "m", ops[1][1]), (2, "m", '{"a":5,"b":{"c":2}}'), (4, "m", '{"a":5,"b":{"c":2},"n":null}'), (5, None, None),
+        (8, "m", "broken {"), (9, "m", '{"z":1}')]
+
+
+def test_degradation_alerts(spark, odd):
+    at = lambda i: dt.datetime(2024, 1, i, tzinfo=UTC)
+    log = [("a", "m", "validation", at(1), '{"accuracy": 0.9, "price_regression": {"r2": 0.99}}'), ("b", "m", "validation", at(2), '{"accuracy": 0.8}'),
+           ("c", "m", "test", at(3), '{"accuracy": 0.1}'), ("d", "m", "validation", None, '{"accuracy": 0.1}'), ("e", "k", "validation", at(1), '{"accuracy": "0.5"}')]
+    runs = [("m", "r1", at(1), 1.0), ("m", "r2", at(2), 1.6), ("m", "r3", at(3), float("nan")), (None, "r4", at(4), 9.0)]
+    got = EV.degradation_alerts(
+        spark.createDataFrame(log, "evaluation_id string, model_name string, dataset_type string, evaluation_timestamp timestamp, metrics_json string"),
+        spark.createDataFrame(runs, "model_name string, request_id string, request_timestamp timestamp, overfitting_gap double"))
+    assert {tuple(r) for r in got.collect()} == {("m", "accuracy", 0.9, 0.8, True), ("m", "r2", None, 0.99, False), ("m", "overfitting_gap", 1.0, 1.6, True)}
+    assert L.model_degradation_alerts(spark, odd).count() > 0
