@@ -14,6 +14,7 @@ from panelspark.models import store
 from panelspark.operators import evaluation_log as EV
 from panelspark.operators import panel as P
 from panelspark.operators import split as SP
+from panelspark.operators import training_log as TR
 from panelspark.operators.predictions import class_report
 from panelspark.plans.quotes import load_clean_panel
 from panelspark.schema import FEATURES
@@ -179,11 +180,13 @@ def sequence_train_evaluate(spark: SparkSession, base_dir: str, cfg=None,
     )
     assigned = SP.stratified_split(keys, "y_action", ["ticker", "end_date"], cfg.test_size, cfg.val_size, cfg.seed)
     split = write_and_read(spark, assigned, job_dir(spark, "window_split", _panel_tag(base_dir), str(cfg.seed)))
-    # the split is joined onto the base rows (13 values each), not onto built
+    copies = SP.balanced_copies(split.filter(F.col("split") == "train"), "y_action", ["ticker", "end_date"], cfg.seed)
+    # split and copies are joined onto the base rows (13 values each), not onto built
     # windows (lookback x 13 values each), and then carried through the window pass
-    ends = split.select("ticker", F.col("end_date").alias("date"), "split")
+    ends = split.join(copies.select("ticker", "end_date", "copies"), ["ticker", "end_date"], "left").select(
+        "ticker", F.col("end_date").alias("date"), "split", "copies")
     clean_s = clean.join(ends, ["ticker", "date"], "left")
-    windows = W.lookback_windows(clean_s, cfg.lookback, cfg.horizon, cfg.features, carry=["split"])
+    windows = W.lookback_windows(clean_s, cfg.lookback, cfg.horizon, cfg.features, carry=["split", "copies"])
     mean, std = S.scaler_arrays(
         S.fit_window_scaler(clean_s, None, cfg.lookback, cfg.features, end_flag=F.col("split") == "train")
     )
@@ -323,50 +326,32 @@ def config_from_request(payload: str | dict):
     """A typed run configuration from a training request's JSON configuration.
 
     Keys and value ranges follow `training_config_validate`; a request that
-    breaks a rule is rejected before anything runs.
+    breaks a rule, or names a setting that these models don't have, is rejected
+    before anything runs.
     """
     import json
 
     from panelspark.models import sequence as SQ
 
-    conf = json.loads(payload) if isinstance(payload, str) else dict(payload)
-    check = spark_free_validate(conf)
-    if check is not None:
-        raise ValueError(f"training request rejected: {check}")
+    text = payload if isinstance(payload, str) else json.dumps(payload)
+    request = SparkSession.active().createDataFrame([("", text)], "request_id string, request_payload string")
+    if reason := TR.validate_config(request).first()["reason"]:
+        raise ValueError(f"training request rejected: {reason}")
+    conf = json.loads(text)
     model_type = conf.get("model_type", "random_forest")
+    forest = model_type in ("random_forest", "rf")
+    idle = ["epochs", "batch_size", "lr", "lookback", "horizon", "units", "dropout"] if forest else ["n_jobs", "lr", "dropout"]
+    if named := [k for k in idle if k in conf]:
+        raise ValueError(f"training request rejected: no effect on this model: {', '.join(named)}")
     common = {k: conf[k] for k in ("test_size", "val_size") if k in conf}
-    if model_type in ("random_forest", "rf"):
+    if forest:
         extra = {"parallelism": conf["n_jobs"]} if "n_jobs" in conf else {}
         return "random_forest", RF.ForestConfig(**common, **extra)
-    mapping = {"lookback": "lookback", "horizon": "horizon", "units": "units", "epochs": "max_iter"}
+    mapping = {"lookback": "lookback", "horizon": "horizon", "units": "units", "epochs": "max_iter",
+               "batch_size": "block_size"}
     return "lstm", SQ.SequenceConfig(**common, **{v: conf[k] for k, v in mapping.items() if k in conf})
 
 
-def spark_free_validate(conf) -> str | None:
-    """The first broken configuration rule (as in `training_config_validate`), or None."""
-    from panelspark.operators.training_log import KNOWN_KEYS, MODEL_TYPES, POSITIVE_INT_KEYS
-
-    def number(v):
-        return isinstance(v, (int, float)) and not isinstance(v, bool) and v == v
-
-    if not isinstance(conf, dict):
-        return "no_payload"
-    if any(k not in KNOWN_KEYS for k in conf):
-        return "unknown_key"
-    if "model_type" in conf and conf["model_type"] not in MODEL_TYPES:
-        return "bad_model_type"
-    if any(k in conf and not (number(conf[k]) and 0 < conf[k] < 1) for k in ("test_size", "val_size")):
-        return "bad_value"
-    if any(k in conf and not (isinstance(conf[k], int) and not isinstance(conf[k], bool) and conf[k] > 0)
-           for k in POSITIVE_INT_KEYS):
-        return "bad_value"
-    if "lr" in conf and not (number(conf["lr"]) and conf["lr"] > 0):
-        return "bad_value"
-    if "dropout" in conf and not (number(conf["dropout"]) and 0 <= conf["dropout"] < 1):
-        return "bad_value"
-    return None
-
-
 def run_pipeline(spark: SparkSession, base_dir: str, request: str | dict | None = None) -> DataFrame:
     """A complete training run from a training request: validate the configuration, then load,
     clean, label, split, train, evaluate, log and save with the requested model type."""
