@@ -54,26 +54,26 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                      lambda texts: [[fingerprint(t, shingle_words) for t in texts]])
 
 
-def segment_variants(print_: Column, max_bits: int) -> Column:
-    """Hashes of every segment with one bit left out, for all segments and bits.
+def _long(bits: int) -> Column:
+    """64 bits as a signed literal."""
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("long")
 
-    A chance collision of these hashes costs a comparison, never a result.
-    """
-    segments = max_bits // 2 + 1
-    width = -(-64 // segments)
-    signed = lambda x: x - (1 << 64) if x >> 63 else x
-    masks = []
-    for first in range(0, 64, width):
-        bits = range(first, min(first + width, 64))
-        whole = sum(1 << b for b in bits)
-        masks += [(b, signed(whole & ~(1 << b))) for b in bits]
-    return F.array(*[F.xxhash64(F.lit(b), print_.bitwiseAND(F.lit(m).cast("long"))) for b, m in masks])
+
+def segments(max_bits: int) -> list[int]:
+    """Masks of the segments, so many that one of them holds at most one of `max_bits` differences."""
+    width = -(-64 // (max_bits // 2 + 1))
+    return [sum(1 << b for b in range(first, min(first + width, 64))) for first in range(0, 64, width)]
+
+
+def segment_variants(print_: Column, max_bits: int) -> Column:
+    """Every segment with each one of its bits left out: which bit, and the rest of the segment."""
+    return F.array(*[F.struct(F.lit(b).alias("bit"), print_.bitwiseAND(_long(whole & ~(1 << b))).alias("rest"))
+                     for whole in segments(max_bits) for b in range(64) if whole >> b & 1])
 
 
 def flips(print_: Column) -> Column:
     """The fingerprint itself and all that differ from it in one bit."""
-    bits = [F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(64)]
-    return F.array(print_, *[print_.bitwiseXOR(b) for b in bits])
+    return F.array(print_, *[print_.bitwiseXOR(_long(1 << b)) for b in range(64)])
 
 
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -89,11 +89,17 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    variants = prints.select("print", F.explode(segment_variants(F.col("print"), max_bits)).alias("variant"))
-    entries = stored(variants.groupBy("variant").agg(
+    variants = prints.select("print", F.inline(segment_variants(F.col("print"), max_bits)))
+    entries = stored(variants.groupBy("bit", "rest").agg(
         F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")).where("n > 1"), "simhash_entries")
     pairs = entries.where((F.col("n") == 2) & near).select("a", "b").distinct()
-    crowded = variants.join(entries.where("n > 2").select("variant"), "variant", "left_semi").select("print").distinct()
+    # an entry's fingerprints have one of two segments: with the left-out bit, or without
+    segment_of = F.element_at(F.array(*[F.lit(i) for b in range(64) for i, m in enumerate(segments(max_bits)) if m >> b & 1]), F.col("bit") + 1)
+    both = F.array("rest", F.col("rest").bitwiseOR(F.element_at(F.array(*[_long(1 << b) for b in range(64)]), F.col("bit") + 1)))
+    full = entries.where("n > 2").select(segment_of.alias("segment"), F.explode(both).alias("value")).distinct()
+    cut = F.array(*[F.struct(F.lit(i).alias("segment"), F.col("print").bitwiseAND(_long(m)).alias("value"))
+                    for i, m in enumerate(segments(max_bits))])
+    crowded = prints.select("print", F.inline(cut)).join(full, ["segment", "value"], "left_semi").select("print").distinct()
     if max_bits < 2:  # one of the two is then the other's flip
         around = crowded.select("print", F.explode(flips(F.col("print"))).alias("at"))
         others = crowded.select(F.col("print").alias("at"))
