@@ -92,6 +92,13 @@ def train(spark: SparkSession, train_rows: DataFrame, cfg: ForestConfig) -> tupl
     return cv_model.bestModel, results
 
 
+def fit(spark: SparkSession, train_rows: DataFrame, cfg: ForestConfig) -> PipelineModel:
+    """A forest with the first settings of the search grid, without a search."""
+    checkpoint_dir(spark)
+    pipe, rf = _estimator(cfg)
+    return pipe.fit(prepare(train_rows), {rf.minInstancesPerNode: cfg.leaf_grid[0], rf.featureSubsetStrategy: cfg.subset_grid[0]})
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add predicted_action and prob_buy / prob_sell / prob_hold."""
     out = model.transform(rows)

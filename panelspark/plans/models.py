@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,10 @@ from panelspark.operators import split as SP
 from panelspark.operators import training_log as TR
 from panelspark.operators.predictions import class_report
 from panelspark.plans.quotes import load_clean_panel
-from panelspark.schema import FEATURES
+from panelspark.schema import ACTIONS, FEATURES
 from panelspark.session import job_dir, write_and_read
 from panelspark.sources import payloads as PL
-from panelspark.sources.tables import read_table, table_path
+from panelspark.sources.tables import read_panel, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -40,15 +42,35 @@ def forest_model_root(spark: SparkSession, base_dir: str) -> str:
     return job_dir(spark, "forest_model", _panel_tag(base_dir))
 
 
+@dataclass(frozen=True)
+class TrainingRun:
+    """What a training run produced."""
+
+    #: Scores per split and label.
+    report: DataFrame
+    #: The written split assignment, and its column that holds the label.
+    split: DataFrame
+    label: str
+    #: Folder of the saved model.
+    path: str
+
+
 def forest_train_evaluate(spark: SparkSession, base_dir: str, cfg: RF.ForestConfig | None = None,
                           model_name: str = "random_forest") -> DataFrame:
-    """Whole forest run: clean and label, stratified split (written), cross-validated search,
-    evaluation on validation and test (appended to the evaluation log), versioned model save.
+    """Whole forest run; returns the per-split class report."""
+    return forest_run(spark, base_dir, cfg, model_name).report
+
+
+def forest_run(spark: SparkSession, base_dir: str, cfg: RF.ForestConfig | None = None,
+               model_name: str = "random_forest", clean: DataFrame | None = None) -> TrainingRun:
+    """Clean and label, stratified split (written), cross-validated search, evaluation on
+    validation and test (appended to the evaluation log), versioned model save.
 
-    Returns the per-split class report.
+    `clean` replaces the cleaned and labelled panel; its features may be text.
     """
     cfg = cfg or RF.ForestConfig()
-    clean = load_clean_panel(spark, base_dir).select("ticker", "date", "label", *cfg.features)
+    clean = load_clean_panel(spark, base_dir) if clean is None else clean
+    clean = P.coerce_numeric(clean.select("ticker", "date", "label", *cfg.features), cfg.features, "label")
     assigned = SP.stratified_split(clean, "label", ["ticker", "date"], cfg.test_size, cfg.val_size, cfg.seed)
     rows = write_and_read(spark, assigned, job_dir(spark, "forest_split", _panel_tag(base_dir), str(cfg.seed)))
     train_rows = rows.filter(F.col("split") == "train")
@@ -64,7 +86,7 @@ def forest_train_evaluate(spark: SparkSession, base_dir: str, cfg: RF.ForestConf
     path = RF.save(spark, model, forest_model_root(spark, base_dir), {"model_name": model_name})
     spark.createDataFrame(cv).write.parquet(f"{path}/cv_results")
     log.info("forest saved to %s", path)
-    return report
+    return TrainingRun(report, rows, "label", path)
 
 
 def kept_small(df: DataFrame) -> DataFrame:
@@ -146,12 +168,14 @@ def forest_predict_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forest_score_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score each ticker's newest row as the asset service reports it with the saved forest."""
-    model, _ = _forest(spark, base_dir)
     landed, _ = PL.land(read_table(spark, base_dir, "asset_payloads"))
-    newest = _newest_per_ticker(PL.latest_quotes(landed).drop("fetched_at", "payload_id"))
-    return _score_or_report(model, newest).drop("status")
+    return forest_score_newest(spark, base_dir, PL.latest_quotes(landed))
 
 
+def forest_score_newest(spark: SparkSession, base_dir: str, served: DataFrame) -> DataFrame:
+    """Score the newest row per ticker of `served`, the output of `latest_quotes`."""
+    model, _ = _forest(spark, base_dir)
+    return _score_or_report(model, _newest_per_ticker(served.drop("fetched_at", "payload_id"))).drop("status")
 
 
 SEQ_REPORT_SCHEMA = T.StructType(REPORT_SCHEMA.fields + [
@@ -166,15 +190,24 @@ def sequence_model_root(spark: SparkSession, base_dir: str) -> str:
 
 def sequence_train_evaluate(spark: SparkSession, base_dir: str, cfg=None,
                             model_name: str = "sequence_mlp") -> DataFrame:
-    """Whole sequence run: windows of cleaned rows, stratified window split (written), scaler fitted
-    on training windows, action and return heads, evaluation (appended to the evaluation log),
-    training history and a versioned save of scaler and heads together."""
+    """Whole sequence run; returns the per-split class report with price errors."""
+    return sequence_run(spark, base_dir, cfg, model_name).report
+
+
+def sequence_run(spark: SparkSession, base_dir: str, cfg=None, model_name: str = "sequence_mlp",
+                 clean: DataFrame | None = None) -> TrainingRun:
+    """Windows of cleaned rows, stratified window split (written), scaler fitted on training
+    windows, action and return heads, evaluation (appended to the evaluation log), training
+    history and a versioned save of scaler and heads together.
+
+    `clean` replaces the cleaned and labelled panel.
+    """
     from panelspark.models import sequence as SQ
     from panelspark.operators import scaler as S
     from panelspark.operators import windows as W
 
     cfg = cfg or SQ.SequenceConfig()
-    clean = load_clean_panel(spark, base_dir)
+    clean = load_clean_panel(spark, base_dir) if clean is None else clean
     keys = W.lookback_windows(clean, cfg.lookback, cfg.horizon, cfg.features, with_seq=False).select(
         "ticker", "end_date", "y_action"
     )
@@ -190,8 +223,8 @@ def sequence_train_evaluate(spark: SparkSession, base_dir: str, cfg=None,
     mean, std = S.scaler_arrays(
         S.fit_window_scaler(clean_s, None, cfg.lookback, cfg.features, end_flag=F.col("split") == "train")
     )
-    train_w = windows.filter(F.col("split") == "train")
-    model, history = SQ.train(train_w, mean, std, cfg)
+    part = lambda name: windows.filter(F.col("split") == name)
+    model, history = SQ.train(part("train"), part("validation"), mean, std, cfg)
     held = SQ.score(model, windows.filter(F.col("split").isin("validation", "test")))
     held = held.select(F.col("split").alias("dataset_type"), F.col("y_action").alias("true_label"),
                        F.col("predicted_action").alias("predicted_label"), "last_price", "future_price",
@@ -203,10 +236,10 @@ def sequence_train_evaluate(spark: SparkSession, base_dir: str, cfg=None,
     append_evaluation_events(spark, MEV.evaluation_records(cells, model_name, prices), base_dir)
     path = store.new_version(sequence_model_root(spark, base_dir))
     model.write().save(f"{path}/model")
-    spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)], "epoch int, loss double").write.parquet(
+    spark.createDataFrame([(i, *losses) for i, losses in enumerate(history)], "epoch int, loss double, val_loss double").write.parquet(
         f"{path}/history")
     store.mark_complete(spark, path, {"model_name": model_name, "features": cfg.features, "lookback": cfg.lookback})
-    return out
+    return TrainingRun(out, split, "y_action", path)
 
 
 def _sequence(spark: SparkSession, base_dir: str):
@@ -317,9 +350,10 @@ def check_alignment(alignment: DataFrame) -> list[str]:
 
 
 def sequence_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-iteration training loss of the newest saved sequence model."""
+    """Training loss of the newest saved sequence model after each epoch (0: before the first), and its
+    validation loss where that was measured."""
     _, path = _sequence(spark, base_dir)
-    return spark.read.parquet(f"{path}/history").select("epoch", "loss")
+    return spark.read.parquet(f"{path}/history").select("epoch", "loss", "val_loss")
 
 
 def config_from_request(payload: str | dict):
@@ -352,13 +386,35 @@ def config_from_request(payload: str | dict):
     return "lstm", SQ.SequenceConfig(**common, **{v: conf[k] for k, v in mapping.items() if k in conf})
 
 
-def run_pipeline(spark: SparkSession, base_dir: str, request: str | dict | None = None) -> DataFrame:
-    """A complete training run from a training request: validate the configuration, then load,
-    clean, label, split, train, evaluate, log and save with the requested model type."""
-    model_type, cfg = config_from_request(request or {})
-    if model_type == "random_forest":
-        return forest_train_evaluate(spark, base_dir, cfg)
-    return sequence_train_evaluate(spark, base_dir, cfg)
+RUN_SCHEMA = ("model_type string, model_path string, loaded_rows bigint, samples bigint, buy bigint, sell bigint, hold bigint, "
+              "train_rows bigint, validation_rows bigint, test_rows bigint, "
+              + ", ".join(f"{d}_{m} double" for d in ("validation", "test") for m in ("accuracy", "macro_f1", "weighted_f1", "r2")))
+
+
+def run_pipeline(spark: SparkSession, base_dir: str,
+                 requests: Sequence[str | dict] = ({"model_type": "rf"}, {"model_type": "lstm"}),
+                 clean: DataFrame | None = None) -> DataFrame:
+    """Complete training runs, one per request: load, clean, label, split, train, evaluate, log and save.
+
+    All requests are checked before anything is loaded. A caller that has the
+    cleaned and labelled panel already passes it as `clean`. Returns a row per
+    run with what its stages produced.
+    """
+    configs = [config_from_request(r) for r in requests]
+    loaded = (read_panel(spark, base_dir) if clean is None else clean).count()
+    rows = []
+    for kind, cfg in configs:
+        forest = kind == "random_forest"
+        run = (forest_run if forest else sequence_run)(spark, base_dir, cfg, clean=clean)
+        count = lambda column, value: F.count_if(F.col(column) == value)
+        sizes = run.split.agg(F.count("*"), *[count(run.label, a) for a in ACTIONS],
+                              *[count("split", part) for part in ("train", "validation", "test")]).first()
+        report = {(r["dataset_type"], r["label"]): r.asDict() for r in run.report.collect()}
+        of = lambda part, label, score: report.get((part, label), {}).get(score)
+        scores = [of(part, *which) for part in ("validation", "test") for which in (
+            ("macro avg", "accuracy"), ("macro avg", "f1"), ("weighted avg", "f1"), ("macro avg", "r2"))]
+        rows.append(("rf" if forest else "lstm", run.path, loaded, *sizes, *scores))
+    return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
 def whole_evaluation_log(spark: SparkSession, base_dir: str) -> DataFrame:
