@@ -31,7 +31,6 @@ FEATURES = 1 << 14
 CONTEXT = 2
 
 _AFTER_AT = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_BEFORE_AT = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 # a match never begins within a run of digits, which spares trying each of them
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"(?<![0-9])[0-9]([\x20-]?[0-9])+")

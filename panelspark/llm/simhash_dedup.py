@@ -48,9 +48,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * having > len(begins)).tobytes(), "big", signed=True)
 
 
+def row_key() -> list[Column]:
+    """Two numbers that only rows with the same doc_id and text share."""
+    return [F.coalesce("doc_id", F.lit(0)).alias("_id"), F.xxhash64("doc_id", "text").alias("_mark")]
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print) for every row."""
-    return map_texts(docs, "text", ["doc_id"], "print long",
+    """(doc_id, _id, _mark, print) for every row."""
+    return map_texts(docs.select("doc_id", "text", *row_key()), "text", ["doc_id", "_id", "_mark"], "print long",
                      lambda texts: [[fingerprint(t, shingle_words) for t in texts]])
 
 
@@ -110,6 +115,18 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Every row's doc_id, key and fingerprint, its group's `root` fingerprint and component_id."""
+    prints = stored(fingerprints(docs, shingle_words), "simhash_prints")
+    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash_distinct")
+    roots = components(links(distinct, max_bits))
+    rooted = distinct.join(roots, F.col("print") == F.col("node"), "left").select(
+        "print", "first", F.coalesce("root", "print").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    of = rooted.join(smallest, "root").select(F.col("print").alias("of"), "root", "component_id")
+    return prints.join(of, F.col("print") == F.col("of")).drop("of")
+
+
 def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, print, component_id) for every row of `docs` (doc_id, text).
 
@@ -119,25 +136,22 @@ def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     component_id unless its group has no other. An empty table gives an empty
     result.
     """
-    prints = stored(fingerprints(docs, shingle_words), "simhash_prints")
-    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash_distinct")
-    roots = components(links(distinct, max_bits))
-    rooted = distinct.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    of = rooted.join(smallest, "root").select(F.col("print").alias("of"), "component_id")
-    return prints.join(of, F.col("print") == F.col("of")).select("doc_id", "print", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "print", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group, that with the smallest doc_id, columns as they were.
+    """One row of each group, that with the smallest doc_id, columns as they were.
 
-    Rows with a null doc_id are kept, as nothing names them; of rows that share
-    a doc_id all stay or all go.
+    A row without doc_id stays only if its whole group has none. Of different
+    texts in a group that share the smallest doc_id, one stays; of a row that is
+    repeated, any one does.
     """
-    grouped = group_documents(docs, shingle_words, max_bits)
-    copies = grouped.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    firsts = (_grouped(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+              .groupBy("root", "_id").agg(F.min("_mark").alias("_mark")).select("_id", "_mark"))
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["doc_id"], docs["text"])
+    # repeated rows are reduced before they move, and the join finds its rows where this leaves them
+    rows = whole.select("doc", *row_key()).dropDuplicates(["_id", "_mark"])
+    return rows.join(firsts, ["_id", "_mark"], "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,5 +84,14 @@ def test_groups_and_filter(spark):
     assert got == {(7, 3), (3, 3), (None, 3), (9, 9), (11, 10), (10, 10), (20, 20), (21, 20)}
     kept = S.keep_one(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 3, 9, 9, 10, 20]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 9, 10, 20]
     assert S.group_documents(docs.limit(0)).count() == 0 and S.keep_one(docs.limit(0)).count() == 0
+
+
+def test_every_group_keeps_one_row_when_ids_repeat(spark):
+    """An id whose other text is a copy of an earlier document still stands for its own group."""
+    rows = [(3, "one text of some words"), (5, "one text of some words"), (5, "quite another text than that"),
+            (8, "quite another text than that"), (None, "a third text without any id"), (None, "a third text without any id")]
+    kept = S.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [
+        (3, "one text of some words"), (5, "quite another text than that"), (None, "a third text without any id")]
