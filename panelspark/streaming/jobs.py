@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelspark.functions import normalize_action, utc_day
 from panelspark.operators import evaluation_log as EV
@@ -61,50 +66,64 @@ def quotes_stream_label(spark: SparkSession, base_dir: str, max_files_per_trigge
     return spark.read.parquet(f"{root}/processed").select(*processed.columns)
 
 
-# Events are stored bucketed by evaluation id, so re-reading the events of the
-# ids touched by a batch reads only their buckets.
-EVENT_BUCKETS = 64
+# Events travel through the stream's state as JSON; this keeps their microseconds.
+EVENT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def events_that_count(events: DataFrame) -> DataFrame:
+    """Per evaluation id of a batch, all events so far that can still matter, as JSON `event`.
+
+    Whatever arrives later, nothing before an id's newest save or delete changes
+    its record again, so the state keeps that one and the merges since.
+    """
+
+    def remember(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = {tuple(e) for e in json.loads(state.get[0])} if state.exists else set()
+        for rows in batches:
+            known.update(zip(*(rows[c].tolist() for c in ("at", "event_id", "op", "event"))))
+        ordered = sorted(known)
+        newest = max((i for i, e in enumerate(ordered) if e[2] in ("save", "delete")), default=0)
+        state.update((json.dumps(ordered[newest:]),))
+        yield pd.DataFrame({"event": [e[3] for e in ordered[newest:]]})
+
+    return (
+        events.select("evaluation_id", F.unix_micros("event_time").alias("at"), "event_id", "op",
+                      F.to_json(F.struct(*events.columns), EVENT_JSON).alias("event"))
+        .groupBy("evaluation_id")
+        .applyInPandasWithState(remember, "event string", "events string", "update", GroupStateTimeout.NoTimeout)
+    )
 
 
 def evaluation_log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the evaluation log current from its change feed, applying every event once.
 
-    Each micro-batch (1) stores its events, bucketed by evaluation id, and
-    (2) recomputes the records of the ids it touched from all stored events of
-    those ids, writing them as a new version (a deleted record as a tombstone).
-    Recomputing from the full event history makes late and repeated events
-    harmless. The current log is the newest version of each id.
+    The stream's state holds the events of each evaluation id that still count.
+    Each micro-batch writes those of the ids it touched, makes their records
+    anew and writes them as a new version (a deleted record as a tombstone), so
+    late and repeated events are harmless and no history is read again. The
+    current log is the newest version of each id.
     """
     root = job_dir(spark, "evaluation_log_stream", table_path(base_dir, "evaluation_events"))
-    events_dir, versions_dir = f"{root}/events", f"{root}/versions"
-    ev_path, ev_done = idempotent_batch_writer(spark, events_dir)
+    versions_dir = f"{root}/versions"
+    ev_path, _ = idempotent_batch_writer(spark, f"{root}/events")
     ver_path, ver_done = idempotent_batch_writer(spark, versions_dir)
     src = read_stream(spark, base_dir, "evaluation_events", max_files_per_trigger)
-    cols = src.columns
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("evaluation_id"), F.lit(EVENT_BUCKETS)))
-        if not ev_done(batch_id):
-            bucketed.write.mode("append").partitionBy("bucket").parquet(ev_path(batch_id))
+        # written in every attempt, as this is what moves the state on; copies of a replay are collapsed below
+        batch.write.mode("append").parquet(ev_path(batch_id))
         if ver_done(batch_id):
             return
-        touched = bucketed.select("evaluation_id", "bucket").distinct()
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        history = (
-            batch.sparkSession.read.parquet(events_dir)
-            .filter(F.col("bucket").isin(buckets))
-            .filter(F.col("batch") <= batch_id)
-            .join(touched.select("evaluation_id"), "evaluation_id", "left_semi")
-            .select(*cols)
-        )
-        records = EV.apply_events(history)
-        versions = touched.select("evaluation_id").join(records, "evaluation_id", "left").select(
+        events = batch.sparkSession.read.schema("event string").parquet(ev_path(batch_id)).select(
+            F.from_json("event", src.schema, EVENT_JSON).alias("e")).select("e.*")
+        versions = events.select("evaluation_id").distinct().join(EV.apply_events(events), "evaluation_id", "left").select(
             *EV.RECORD_COLUMNS, F.col("saved_at").isNull().alias("deleted"), F.lit(batch_id).alias("version")
         )
         versions.write.mode("append").parquet(ver_path(batch_id))
 
     q = (
-        src.writeStream.foreachBatch(apply_batch)
+        events_that_count(src).writeStream.foreachBatch(apply_batch)
+        .outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoints/apply")
         .trigger(availableNow=True)
         .start()

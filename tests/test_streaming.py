@@ -1,9 +1,13 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from panelspark.plans import logs as L
 from panelspark.plans import payloads as PY
 from panelspark.plans import quotes as Q
+from panelspark.schema import TABLE_SCHEMAS
+from panelspark.session import job_dir
 from panelspark.streaming import jobs as SJ
 from tests.test_logs import canon
 
@@ -71,6 +75,27 @@ def test_evaluation_stream_matches_batch(spark, request, base, tmp_path):
         assert out[i]["model_name"] == r["model_name"] and out[i]["saved_at"] == r["saved_at"]
 
 
+def test_evaluation_stream_forgets_what_cannot_matter(spark, tmp_path):
+    """Made-up events: only the newest save and what follows it are looked at again."""
+    schema = TABLE_SCHEMAS["evaluation_events"]
+
+    def arrive(*events):
+        rows = [{f: None for f in schema.names} | {"evaluation_id": "a", "event_id": i, "op": op, "metrics_json": text,
+                                                  "event_time": datetime(2030, 1, 1, 0, 0, i, 7)} for i, op, text in events]
+        spark.createDataFrame([tuple(r[f] for f in schema.names) for r in rows], schema).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/evaluation_events.parquet")
+        return SJ.evaluation_log_stream(spark, str(tmp_path)).collect()
+
+    arrive((1, "save", '{"x": 1}'), (4, "merge", '{"y": 4}'))
+    assert [canon(r["metrics_json"]) for r in arrive((3, "save", '{"x": 3}'))] == [canon('{"x": 3, "y": 4}')]
+    late = arrive((2, "delete", None))
+    assert [canon(r["metrics_json"]) for r in late] == [canon('{"x": 3, "y": 4}')]
+    assert late[0]["saved_at"].microsecond == 7
+    written = spark.read.parquet(job_dir(spark, "evaluation_log_stream", f"{tmp_path}/evaluation_events.parquet") + "/events")
+    assert written.where("batch = 2").count() == 2
+    assert arrive((5, "delete", None)) == []
+
+
 def test_daily_actions_stream(spark, odd, tmp_path):
     folder, second = staged(spark, odd, tmp_path, "prediction_log", "prediction_id")
     SJ.prediction_stream_daily_actions(spark, folder)
