@@ -19,6 +19,18 @@ def test_rules_and_words(spark):
     assert U.judge(pages.limit(0)).count() == 0
 
 
+def test_names_that_run_words_together(spark):
+    # made up for the test; the text also names an address, which must not make its name a word
+    text = ("<script>cheapcasino</script><p class='cheapcasino'>A cheap caf&eacute;, a free bonus &amp; a casino: see www.cheapcasino.com/ or "
+            "http://cheappills/ about green gardens and old planets</p>")
+    verdicts = {"http://www.cheapcasino.com/": "block", "http://cheappills.com/": "block", "http://freecasinobonus.com/about": "block",
+                "http://greengardens.com/": "allow", "http://oldplanets.com/about": "allow"}
+    pages = spark.createDataFrame([(i, u, text) for i, u in enumerate(verdicts)] + [(9, None, None)], "page_id long, url string, html string")
+    assert [r["verdict"] for r in U.judge(pages).orderBy("page_id").collect()] == [*verdicts.values(), "allow"]
+    counts = {r["word"]: r["n"] for r in U.word_counts(pages).collect()}
+    assert counts["café"] == 5 and counts["a"] == 15 and not {"cheapcasino", "cheappills", "amp", "class"} & counts.keys()
+
+
 def test_names_in_the_tables(spark, sf001):
     rows = U.judge_pages(spark, sf001).where("rule is null").collect()
     telling = ("casino-win", "free-bets", "cheap-pills", "spam-farm", "adult-x", "ads-track")
