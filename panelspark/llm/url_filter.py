@@ -25,6 +25,8 @@ from panelspark.llm.texts import map_texts, read, stored
 #: (host, path, verdict). A rule holds for the host and its subdomains where the path begins so; the longest wins.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 LONGEST_WORD = 24
+#: The labelled table's words make up at least this share of all words, so that they stay known beside any amount of text.
+LABELLED_SHARE = 0.001
 
 #: A small labelled table of made-up addresses.
 BLOCKED = (
@@ -120,8 +122,9 @@ def train(counts: dict[str, int], total: int | None = None, blocked=BLOCKED, all
     """
     total = sum(counts.values()) if total is None else total
     labelled = Counter(name for address in (*blocked, *allowed) for name in _NAME.findall(address))
-    total += labelled.total()
-    known = {w: counts.get(w, 0) + labelled[w] for w in counts.keys() | labelled.keys()}
+    times = max(1.0, LABELLED_SHARE * total / labelled.total())
+    total += times * labelled.total()
+    known = {w: counts.get(w, 0) + times * labelled[w] for w in counts.keys() | labelled.keys()}
     shares, unseen = {w: math.log(n / total) for w, n in known.items()}, -math.log(total)
     bad, good = (Counter(w for a in table for w in address_words(a, shares, unseen)) for table in (blocked, allowed))
     size = len(bad | good) + 1

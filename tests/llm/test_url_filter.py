@@ -31,6 +31,16 @@ def test_names_that_run_words_together(spark):
     assert counts["café"] == 5 and counts["a"] == 15 and not {"cheapcasino", "cheappills", "amp", "class"} & counts.keys()
 
 
+def test_verdicts_do_not_depend_on_the_number_of_words(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    many = " ".join(f"{a}{b}{c}{d}q" for a in letters for b in letters for c in letters for d in letters[:4])  # 70,304 different words
+    urls = ["http://freecasinobonus.com/about", "http://greengardens.com/"]
+    for text in ("green gardens", f"{many} {many} green gardens"):
+        pages = spark.createDataFrame([(i, u, text) for i, u in enumerate(urls)], "page_id long, url string, html string")
+        assert [r["verdict"] for r in U.judge(pages).orderBy("page_id").collect()] == ["block", "allow"]
+    assert U.word_counts(pages).count() == 70306
+
+
 def test_names_in_the_tables(spark, sf001):
     rows = U.judge_pages(spark, sf001).where("rule is null").collect()
     telling = ("casino-win", "free-bets", "cheap-pills", "spam-farm", "adult-x", "ads-track")
