@@ -43,26 +43,26 @@ def seed_rows(texts: DataFrame, key: str, place: str) -> DataFrame:
             .select(key, F.floor(F.col("entry") / len(MASKS)).cast("int").alias(place), "seed"))
 
 
-def overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, item_id, doc_word, matched_words): passages of `items` in `docs`.
+def marked(rows: DataFrame, key: str, mark: str) -> DataFrame:
+    """`key`, text and a number `mark` of both, which tells rows apart whose id is null or repeats."""
+    return rows.select(key, "text", F.xxhash64(key, "text").alias(mark))
 
-    doc_word is the document's word at which the item begins (below zero if its
-    beginning is missing), matched_words counts the words that agree there. An
-    item may be found at several places. Items under nine words are too short to
-    tell a copy by and are never found. Rows with a null id are passed over,
-    null and empty texts have no passages, repeated rows give one result.
-    """
-    wanted = stored(seed_rows(items.where("item_id is not null"), "item_id", "item_at").distinct(), "benchmark_seeds")
+
+def passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The result of `overlaps` with the numbers _doc and _item of the rows that meet."""
+    docs, items = marked(docs, "doc_id", "_doc"), marked(items, "item_id", "_item")
+    wanted = stored(seed_rows(items, "_item", "item_at").distinct(), "benchmark_seeds")
     if wanted.count() <= MAX_SENT_SEEDS:
         wanted = F.broadcast(wanted)
-    meetings = stored(seed_rows(docs.where("doc_id is not null"), "doc_id", "doc_at").join(wanted, "seed")
-                      .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("doc_word"))
+    meetings = stored(seed_rows(docs, "_doc", "doc_at").join(wanted, "seed")
+                      .select("_doc", "_item", (F.col("doc_at") - F.col("item_at")).alias("doc_word"))
                       .distinct(), "benchmark_meetings")
+    ids = ["doc_id", "_doc", "item_id", "_item", "doc_word"]
     sides = (meetings
-             .join(items.select("item_id", words(F.col("text")).alias("item")).distinct(), "item_id")
-             .join(docs.select("doc_id", F.col("text")), "doc_id")
+             .join(items.select("item_id", "_item", words(F.col("text")).alias("item")).distinct(), "_item")
+             .join(docs, "_doc")
              .withColumn("begin", F.greatest("doc_word", F.lit(0)))
-             .select("doc_id", "item_id", "doc_word",
+             .select(*ids,
                      F.slice(words(F.col("text")), F.col("begin") + 1, F.size("item")).alias("there"),
                      F.slice("item", F.col("begin") - F.col("doc_word") + 1, F.size("item")).alias("item")))
     agree = F.zip_with("there", "item", lambda a, b: F.when(a == b, 1).otherwise(0))
@@ -70,16 +70,30 @@ def overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     begins = F.sequence(F.lit(1), F.greatest(F.size("agree") - PASSAGE_WORDS + 1, F.lit(1)))
     # a shorter item has to agree in the same share of its words
     enough = F.least(F.lit(AGREEING_WORDS), F.ceil(F.size("agree") * AGREEING_WORDS / PASSAGE_WORDS))
-    return (sides.select("doc_id", "item_id", "doc_word", agree.alias("agree"))
+    return (sides.select(*ids, agree.alias("agree"))
             .where((F.size("agree") >= SPAN) & F.exists(
                 begins, lambda at: total(F.slice("agree", at, PASSAGE_WORDS)) >= enough))
-            .select("doc_id", "item_id", "doc_word", total(F.col("agree")).alias("matched_words")).distinct())
+            .select(*ids, total(F.col("agree")).alias("matched_words")).distinct())
+
+
+def overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id, doc_word, matched_words): passages of `items` in `docs`.
+
+    doc_word is the document's word at which the item begins (below zero if its
+    beginning is missing), matched_words counts the words that agree there. An
+    item may be found at several places. Items under nine words are too short to
+    tell a copy by and are never found. Rows with a null id are searched like
+    any other, null and empty texts have no passages, repeated rows (same id and
+    text) give one result.
+    """
+    return passages(docs, items).select("doc_id", "item_id", "doc_word", "matched_words")
 
 
 def keep_clean(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, columns as they were; a null doc_id is kept."""
-    found = overlaps(docs, items).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("_found"), "left_anti")
+    """The documents without any benchmark passage, columns as they were."""
+    found = passages(docs, items).select(F.col("doc_id").alias("_found"), "_doc").distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("_found")) & (F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_doc"))
+    return docs.join(found, same, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ def test_finds_copied_and_altered_passages_only(spark):
         else:
             docs.append((i, f"{before} {after} too short to tell", 1))
     docs += [(70, None, 1), (71, "", 1), (None, items[0][1], 1), (0, docs[0][1], 1)]
+    leaked.add((None, 0))
     table = spark.createDataFrame(docs, "doc_id long, text string, seed int")
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = D.overlaps(table, bench).collect()
@@ -29,7 +30,7 @@ def test_finds_copied_and_altered_passages_only(spark):
     assert exact["matched_words"] == 20 and docs[2][1].split()[exact["doc_word"]] == items[2][1].split()[0].upper()
     kept = D.keep_clean(table, bench)
     assert kept.dtypes == table.dtypes
-    assert {r["doc_id"] for r in kept.collect()} == {*range(30, 60), 70, 71, None}
+    assert {r["doc_id"] for r in kept.collect()} == {*range(30, 60), 70, 71}
     assert D.overlaps(table.limit(0), bench).count() == 0 and D.keep_clean(table, bench.limit(0)).count() == len(docs)
 
 
@@ -39,3 +40,14 @@ def test_a_large_benchmark_is_joined_by_a_shuffle(spark, monkeypatch):
     bench = spark.createDataFrame([(5, passage)], "item_id long, text string")
     monkeypatch.setattr(D, "MAX_SENT_SEEDS", 0)
     assert [tuple(r) for r in D.overlaps(docs, bench).collect()] == [(1, 5, 2, 20)]
+
+
+def test_rows_without_an_id_are_searched(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(20)) for w in "vw")
+    docs = spark.createDataFrame([(None, f"a b {first}"), (None, f"a b {second}"), (None, "clean"), (1, second), (1, "clean too"), (2, None), (None, None)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(None, second), (5, first), (None, None)], "item_id long, text string")
+    found = {tuple(r) for r in D.overlaps(docs, bench).collect()}
+    assert found == {(None, 5, 2, 20), (None, None, 2, 20), (1, None, 0, 20)}
+    assert sorted(map(str, (tuple(r) for r in D.keep_clean(docs, bench).collect()))) == sorted(
+        map(str, [(None, "clean"), (1, "clean too"), (2, None), (None, None)]))
