@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.texts import read, stored
 
-#: Places of a nine-word window that each mask looks at.
-MASKS = ((0, 1, 3, 6, 8), (0, 2, 5, 7, 8))
+#: Places of a nine-word window that each mask looks at. Wherever the words are
+#: replaced in a passage that still counts, one mask sees none of them.
+MASKS = ((0, 1, 3, 6, 8), (0, 2, 5, 7, 8), (1, 3, 4, 5, 7))
 SPAN = 9
 #: A passage counts if, of so many words side by side, at least so many agree.
 PASSAGE_WORDS = 12

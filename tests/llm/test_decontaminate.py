@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from panelspark.llm import decontaminate as D
 
@@ -51,3 +52,16 @@ def test_rows_without_an_id_are_searched(spark):
     assert found == {(None, 5, 2, 20), (None, None, 2, 20), (1, None, 0, 20)}
     assert sorted(map(str, (tuple(r) for r in D.keep_clean(docs, bench).collect()))) == sorted(
         map(str, [(None, "clean"), (1, "clean too"), (2, None), (None, None)]))
+
+
+def test_finds_a_passage_wherever_its_words_are_replaced(spark):
+    rows, items = [], []
+    for size, replaced in ((9, 1), (10, 1), (11, 1), (12, 2), (15, 3)):
+        passage = [f"w{size}x{i}" for i in range(size)]
+        items.append((size, " ".join(passage)))
+        for places in combinations(range(size), replaced):
+            # of twelve words side by side, ten have to agree
+            if size < 15 or any(sum(at <= p < at + 12 for p in places) <= 2 for at in range(4)):
+                rows.append((len(rows), " ".join("other" if i in places else w for i, w in enumerate(passage))))
+    found = D.overlaps(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == {i for i, _ in rows}
