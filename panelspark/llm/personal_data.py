@@ -94,7 +94,10 @@ def shape(word: str) -> str:
 
 FIRST_NAMES = (
     "Anna Maria Peter Paul John James Mary Robert Michael Linda David Sarah Thomas Laura Daniel Julia Martin Emma Lucas Sofia "
-    "Hans Karl Ursula Jürgen Claudia Stefan Pierre Jean Marie Camille Luc Chloé José Carmen Carlos Lucía Miguel Elena Pablo Ana").split()
+    "Hans Karl Ursula Jürgen Claudia Stefan Pierre Jean Marie Camille Luc Chloé José Carmen Carlos Lucía Miguel Elena Pablo Ana "
+    "Oliver William Emily George Alice Richard Susan Karen Kevin Brian Helen Andrew Rachel Steven Olivia Jessica Henry "
+    "Wolfgang Monika Sabine Andreas Katrin Uwe Heike François Nicolas Sophie Isabelle Antoine Javier Pilar Diego Isabel Rosa "
+    "Mohammed Fatima Ahmed Aisha Omar Wei Ming Yuki Hiroshi Priya Raj Igor Olga Ivan Natasha Giulia Marco Paolo João Ingrid Lars").split()
 _FIRST_NAMES = frozenset(map(str.lower, FIRST_NAMES))
 
 
@@ -103,7 +106,8 @@ def word_features(word: str) -> tuple[list[str], ...]:
     whole, core = shape(word), word.strip("\"'()[]{}<>,;:!?*#$%&|.=").lower()[:40]
     form = whole.partition("/")[0]
     mark = lambda c: "a" if c.isalnum() else c
-    return ([f"0 {whole}", f"0s {form}", f"0w {core}", f"0e {core[-6:]}", f"0q {mark(word[:1])}", f"0@ {'@' in core}", f"0n {core in _FIRST_NAMES}", "constant"],
+    return ([f"0 {whole}", f"0s {form}", f"0w {core}", f"0e {core[-6:]}", f"0q {mark(word[:1])}", f"0@ {'@' in core}", f"0n {core in _FIRST_NAMES}",
+             f"0k {core.rpartition('=')[0][-8:]}", "constant"],
             [f"-1 {form}", f"-1w {core}", f"-1n {core in _FIRST_NAMES}", f"m {mark(word[-1:])}"], [f"+1 {form}", f"+1w {core}"], [f"-2w {core}"])
 
 
@@ -242,8 +246,8 @@ def is_valid(kind: str, value: str) -> bool:
             return bool(ipaddress.ip_address(value))
         except ValueError:
             return False
-    if kind == "name":  # two words or more, within one sentence
-        return len(value.split()) > 1 and not re.search(r"\w{3}[^\w\s'’-]", value)
+    if kind == "name":  # within one sentence
+        return not re.search(r"\w{3}[^\w\s'’-]", value)
     if kind == "address":
         return digits != "" and len(value.split()) <= 8
     return {"card": 13 <= len(digits) <= 19 and passes_luhn(digits), "phone": 7 <= len(digits) <= 15, "email": "@" in value}.get(kind, True)
@@ -300,7 +304,10 @@ SENTENCES = (
     "about {count} people came in {year}", "model {code} costs {count} euros", "chapter {version} , part {count}.",
     "released under {code} {version}.", "nothing to see here at all",
     'password = "{phrase}" was set', "password: {phrase}", "set PASSWORD={phrase} in the file", 'the passwort = "{phrase}"',
+    "my password is {phrase}", "{setting}={phrase}", "{word} {setting}={phrase} {word}", "{setting}: {phrase}", "the password is {short} and {word}",
     "my name is {name} and I live here", "Mr. {name} said so", "Dear {name}, thank you", "signed by {name} in {year}", "Dr. {name} will see you",
+    "my name is {person} and I live here", "Mr. {person} said so", "Mrs. {person} {word} {word}", "Dear {person}, thank you", "signed by {person} in {year}",
+    "Dr. {person} will see you", "Frau {person} {word} {word}", "Herr {person} {word}", "Mr. {surname} said so", "Dear Mrs. {surname}, thank you", "my name is {first}.", "Dr. {surname} {word}", "Frau {surname} {word}",
     "{name} lives at {address}", "{word} {word} {name} {word} {word}", "we met {name} and {name} today", "Frau {name} {word} {word}",
     "send it to {address}, please", "she lives at {address} with {name}", "{word} {word} {address} {word}", "our office: {address}",
     "call {national} before noon", "tel. {national} or {email}", "phone: {national}", "reach me at {national} today",
@@ -313,7 +320,7 @@ SENTENCES = (
     "{word} {digits} {word} {digits}", "{word}, {word} {word}; {word} {year} {title}, {title} {word}",
 )
 #: Values whose kind has another name than they have.
-_KIND_OF = {"phrase": "secret", "national": "phone"}
+_KIND_OF = {"phrase": "secret", "national": "phone", "person": "name", "surname": "name", "first": "name"}
 _SYLLABLES = "ka lo mi sen ter dra vu pon the er ing on ge ver un ción ré eau ment is st an ß ä or".split()
 
 
@@ -323,12 +330,16 @@ def labelled_sentences(times: int = 12, seed: int = 5) -> list[tuple[str, list[S
     digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     word = lambda: "".join(rng.choice(_SYLLABLES) for _ in range(rng.randrange(1, 5)))
     title = lambda: word().capitalize()
-    streets = (lambda: f"{rng.randrange(1, 300)} {title()} {rng.choice(['Street', 'Road', 'Avenue', 'Lane'])}", lambda: f"{title()}straße {rng.randrange(1, 300)}",
+    streets = (lambda: f"{rng.randrange(1, 300)} {title()} {rng.choice(['Street', 'Road', 'Avenue', 'Lane', 'Drive'])}", lambda: f"{title()}straße {rng.randrange(1, 300)}",
+               lambda: f"{title()}straße {rng.randrange(1, 300)}, {digits(5)} {title()}",
                lambda: f"{rng.randrange(1, 300)} rue {title()}", lambda: f"Calle {title()} {rng.randrange(1, 300)}")
     values = {
         "word": word, "title": title, "digits": lambda: digits(rng.choice([5, 8, 12, 16])), "address": lambda: rng.choice(streets)(),
-        "name": lambda: f"{rng.choice(FIRST_NAMES)} {title()}", "phrase": lambda: "".join(rng.choice(_SYLLABLES) for _ in range(rng.randrange(4, 9))),
-        "national": lambda: rng.choice([f"0{digits(rng.randrange(2, 5))} {digits(rng.randrange(6, 9))}", f"0{digits(3)}/{digits(7)}", f"{digits(3)}-{digits(3)}-{digits(4)}"]),
+        "name": lambda: f"{rng.choice(FIRST_NAMES)} {rng.choice(['', '', rng.choice(FIRST_NAMES) + ' '])}{title()}", "person": lambda: f"{title()} {title()}", "surname": title, "first": lambda: rng.choice(FIRST_NAMES),
+        "setting": lambda: rng.choice(["PASSWORD", "DB_PASSWORD", "password", "passwd", "pwd"]), "short": lambda: rng.choice(["wrong", "weak", "new", "too short"]),
+        "phrase": lambda: "".join(rng.choice(_SYLLABLES) for _ in range(rng.randrange(4, 9))),
+        "national": lambda: rng.choice([f"0{digits(rng.randrange(2, 5))} {digits(rng.randrange(6, 9))}", f"0{digits(3)}/{digits(7)}", f"0{digits(3)}-{digits(6)}",
+                                        f"{digits(3)}-{digits(3)}-{digits(4)}", f"({digits(3)}) {digits(3)}-{digits(4)}"]),
         "email": lambda: f"{rng.choice(['anna', 'info', 'j.doe', 'kim', 'jörg', 'zoë'])}{rng.choice(['', digits(2)])}@{rng.choice([f'mail{digits(1)}.example', word(), 'müller'])}.{rng.choice(['com', 'org', 'de'])}",
         "ip": lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
         "card": lambda: rng.choice([digits(16), " ".join(digits(4) for _ in range(4))]),
