@@ -1,26 +1,29 @@
 """Token sequences written in training order.
 
-Texts become sequences of byte tokens of one length. A keyed Feistel network,
+Texts become sequences of tokens of one length. A keyed Feistel network,
 walked until it lands in range, maps each sequence's number to its place in the
 training order: a random permutation that needs no sort key and no table.
 Shards then hold the order's consecutive slots in records of a fixed width, so
 a training run reads files in sequence and can go on from any slot.
 
-Token ids: the 256 byte values. UTF-8 never uses 254 and 255; they pad a
-document's last sequence and end its text.
+Token ids are those of the caller's tokenizer, four bytes each. Without one they
+are the 256 byte values. UTF-8 never uses 254 and 255; they pad a document's last
+sequence and end its text.
 """
 
 from __future__ import annotations
 
 import gzip
 import math
+import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.texts import read
+from panelspark.llm.texts import map_texts, read
 from panelspark.session import job_dir
 
 SEQUENCE_TOKENS = 512
@@ -33,15 +36,39 @@ WALK = 32
 KEY = 2024
 
 
-def sequences(docs: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """(doc_id, piece, tokens): every whole text, ended and cut to sequences of `tokens` bytes.
+@dataclass(frozen=True)
+class Tokenizer:
+    #: The token ids of each text of a batch. Runs on the executors.
+    encode: Callable[[list[str]], Sequence[Sequence[int]]]
+    #: Ids that end a text and pad its last sequence.
+    end: int
+    padding: int
+
+
+def id_bytes(tokenizer: Tokenizer | None) -> int:
+    """Bytes that each token id takes in a record; ids of a tokenizer are unsigned and little-endian."""
+    return 4 if tokenizer else 1
+
+
+def packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def sequences(docs: DataFrame, tokens: int = SEQUENCE_TOKENS, tokenizer: Tokenizer | None = None) -> DataFrame:
+    """(doc_id, piece, tokens): every whole text, ended and cut to sequences of `tokens` token ids.
 
     Null and empty texts are one sequence with nothing but the end.
     """
-    ended = docs.select("doc_id", F.concat(F.coalesce("text", F.lit("")).cast("binary"), F.lit(bytes([END]))).alias("data"))
-    piece = F.sequence(F.lit(0), F.floor((F.octet_length("data") - 1) / tokens).cast("int"))
+    size = tokens * id_bytes(tokenizer)
+    if tokenizer:
+        encode, end, padding = tokenizer.encode, packed([tokenizer.end]), packed([tokenizer.padding])
+        ended = map_texts(docs, "text", ["doc_id"], "data binary", lambda texts: [[packed(ids) + end for ids in encode([t or "" for t in texts])]])
+    else:
+        end, padding = bytes([END]), bytes([PADDING])
+        ended = docs.select("doc_id", F.concat(F.coalesce("text", F.lit("")).cast("binary"), F.lit(end)).alias("data"))
+    piece = F.sequence(F.lit(0), F.floor((F.octet_length("data") - 1) / size).cast("int"))
     return ended.select("doc_id", "data", F.explode(piece).alias("piece")).select(
-        "doc_id", "piece", F.rpad(F.substring("data", F.col("piece") * tokens + 1, F.lit(tokens)), tokens, F.lit(bytes([PADDING]))).alias("tokens"))
+        "doc_id", "piece", F.rpad(F.substring("data", F.col("piece") * size + 1, F.lit(size)), size, F.lit(padding)).alias("tokens"))
 
 
 def permuted(number: Column, n: int, key: int = KEY) -> Column:
@@ -82,30 +109,31 @@ def numbered(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
 
 
 def write_in_order(docs: DataFrame, path: str, tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES,
-                   key: int = KEY) -> DataFrame:
+                   key: int = KEY, tokenizer: Tokenizer | None = None) -> DataFrame:
     """Write all texts of `docs` (doc_id, text) in training order to the new folder `path`.
 
     Returns (doc_id, piece, slot, shard, offset) of every sequence: it is the
     record at byte `offset` of the unzipped shard file number `shard` in
-    `path`/shards. A record is `tokens` bytes, one a token, and a line feed.
+    `path`/shards. A record is `tokens` token ids of `id_bytes` each, and a line feed.
     Repeated rows are texts of their own; an empty table gives no records.
     """
     spark = docs.sparkSession
-    sequences(docs, tokens).write.option("compression", "zstd").parquet(f"{path}/sequences")
+    sequences(docs, tokens, tokenizer).write.option("compression", "zstd").parquet(f"{path}/sequences")
     rows, n = numbered(spark, f"{path}/sequences")
     slot = permuted(F.col("number"), n, key)
     shard = F.floor(F.col("slot") / shard_sequences).cast("int")
     (rows.select(slot.alias("slot"), "tokens").repartitionById(max(1, -(-n // shard_sequences)), shard)
      .sortWithinPartitions("slot").select(F.col("tokens").cast("string")).write.option("compression", "gzip").text(f"{path}/shards"))
     return rows.select("doc_id", "piece", slot.alias("slot")).select(
-        "doc_id", "piece", "slot", shard.alias("shard"), (F.col("slot") % shard_sequences * (tokens + 1)).alias("offset"))
+        "doc_id", "piece", "slot", shard.alias("shard"), (F.col("slot") % shard_sequences * (tokens * id_bytes(tokenizer) + 1)).alias("offset"))
 
 
-def read_shard(file: str, first: int = 0, tokens: int = SEQUENCE_TOKENS) -> Iterator[bytes]:
+def read_shard(file: str, first: int = 0, tokens: int = SEQUENCE_TOKENS, tokenizer: Tokenizer | None = None) -> Iterator[bytes]:
     """The sequences of a local shard file, from record `first` on."""
+    size = tokens * id_bytes(tokenizer) + 1
     with gzip.open(file) as data:
-        data.seek(first * (tokens + 1))
-        while record := data.read(tokens + 1):
+        data.seek(first * size)
+        while record := data.read(size):
             yield record[:-1]
 
 

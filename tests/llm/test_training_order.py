@@ -1,4 +1,5 @@
 import glob
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,3 +36,17 @@ def test_round_trip(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert T.write_in_order(docs, str(tmp_path / "out")).count() == 0
+
+
+def test_tokenizer_of_the_caller(spark, tmp_path):
+    # ids include 10, a line feed's byte, and more than two bytes hold
+    coder = T.Tokenizer(lambda texts: [[10 + 70_000 * len(w) for w in t.split()] for t in texts], end=1, padding=2)
+    texts = {1: "a bb " * 9, 2: "", 3: None, 4: "ccc " * 7}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = T.write_in_order(docs, str(tmp_path / "out"), tokens=8, shard_sequences=4, tokenizer=coder).collect()
+    shards = [list(T.read_shard(f, tokens=8, tokenizer=coder)) for f in sorted(glob.glob(f"{tmp_path}/out/shards/part-*"))]
+    for i, text in texts.items():
+        pieces = sorted((r["piece"], shards[r["shard"]][r["offset"] // 33]) for r in rows if r["doc_id"] == i)
+        ids = [x for _, piece in pieces for x in struct.unpack("<8I", piece)]
+        told = [*coder.encode([text or ""])[0], 1]
+        assert ids == told + [2] * (-len(told) % 8)
