@@ -9,6 +9,7 @@ from panelspark.functions.labels import (
     sell_signal,
     target_label,
 )
+from panelspark.functions.text import parse_json, parse_number, parse_object
 
 __all__ = [
     "all_finite",
@@ -17,6 +18,9 @@ __all__ = [
     "encode_action",
     "is_finite",
     "normalize_action",
+    "parse_json",
+    "parse_number",
+    "parse_object",
     "rule_label",
     "sell_signal",
     "target_label",

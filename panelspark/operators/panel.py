@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from panelspark.functions import all_finite, buy_signal, clip_for_scoring, is_finite
+from panelspark.functions import all_finite, buy_signal, clip_for_scoring, is_finite, parse_number
 from panelspark.functions import rule_label, sell_signal, target_label
 from panelspark.schema import FEATURES, FLOAT32_MAX, PANEL_COLUMNS
 from panelspark.sources.tables import check_features
@@ -173,10 +174,10 @@ _TINY = 2.0 ** -600
 def quality_profile(panel: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Per feature: NULL / NaN / inf / beyond-float32 / finite counts and stats of finite values.
 
-    One grouped pass over the unpivoted features. The sample standard
-    deviation is also computed on values scaled by 2**-600 and that one is
-    used for features holding values beyond 1e150, whose plain variance would
-    overflow.
+    One grouped pass over the unpivoted features. Mean and sample standard
+    deviation are also computed on values scaled by 2**-600 and these are
+    used for features holding values beyond 1e150, whose sums or squares could
+    overflow. An empty panel gives counts of 0.
     """
     check_features(panel.columns, features)
     x = F.col("x")
@@ -192,11 +193,13 @@ def quality_profile(panel: DataFrame, features: list[str] = FEATURES) -> DataFra
         F.count_if(is_finite(x) & (F.abs(x) <= F.lit(FLOAT32_MAX))).alias("finite_count"),
         F.min(fin).alias("min"),
         F.max(fin).alias("max"),
-        F.avg(fin).alias("mean"),
+        # scaled down before they are added up: the sum of huge values would overflow
+        F.when(maxabs > F.lit(_SAFE_MAGNITUDE), F.avg(fin * F.lit(_TINY)) / F.lit(_TINY)).otherwise(F.avg(fin)).alias("mean"),
         F.when(maxabs > F.lit(_SAFE_MAGNITUDE), scaled).otherwise(plain).alias("stddev"),
     )
     names = panel.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _pos int")
-    return F.broadcast(names).join(g, "feature").orderBy("_pos").drop("_pos")
+    found = F.broadcast(names).join(g, "feature", "left").orderBy("_pos").drop("_pos")
+    return found.fillna(0, subset=[c for c in found.columns if c.endswith("_count")])
 
 
 def feature_quantiles(
@@ -274,9 +277,15 @@ __all__ = [
 
 
 def coerce_numeric(df: DataFrame, features: list[str], label_col: str) -> DataFrame:
-    """Cast feature columns to double (text that is not a number becomes missing), then drop rows
+    """Turn feature columns into doubles (text that is no number becomes missing), then drop rows
     with a missing feature or label. Infinite values are kept; NaN counts as missing."""
-    out = df.select(*[F.col(c).try_cast("double").alias(c) if c in features else F.col(c) for c in df.columns])
+    def number(c: str) -> Column:
+        if not isinstance(df.schema[c].dataType, T.StringType):
+            return F.col(c).cast("double")
+        infinite = F.col(c).rlike(r"(?i)^\s*[+-]?inf(inity)?\s*$")
+        return F.when(infinite, F.col(c).try_cast("double")).otherwise(parse_number(F.col(c)))
+
+    out = df.select(*[number(c).alias(c) if c in features else F.col(c) for c in df.columns])
     keep = F.col(label_col).isNotNull()
     for c in features:
         keep = keep & F.col(c).isNotNull() & ~F.isnan(c)

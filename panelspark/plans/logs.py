@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import activity as A
 from panelspark.operators import evaluation_log as EV
+from panelspark.operators import evaluation_store as ST
 from panelspark.operators import training_log as TR
-from panelspark.session import job_dir, write_and_read
+from panelspark.session import job_dir, latest_snapshot, write_and_read, write_by_part
 from panelspark.sources.tables import read_table, table_path
 
 
@@ -27,6 +28,30 @@ def evaluation_log_apply(spark: SparkSession, base_dir: str, output_dir: str | N
     return write_and_read(spark, log, out).select(*EV.RECORD_COLUMNS)
 
 
+def evaluation_log_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The evaluation log, stored by model. Only events that are new since the last call are applied,
+    and the log is written anew only if there are any."""
+    feed = table_path(base_dir, "evaluation_events")
+    store = job_dir(spark, "evaluation_store", feed)
+    ST.refresh(spark, feed, store)
+    out = f"{store}/by_model/{ST.version(spark, store)}"
+    if written := latest_snapshot(spark, out):
+        return spark.read.parquet(written)
+    return write_by_part(ST.stored_log(spark, store), "model_name", out, EV.MODEL_PARTS)
+
+
+def evaluation_lookup(spark: SparkSession, base_dir: str, evaluation_ids: list[str] | None = None,
+                      models: DataFrame | None = None) -> DataFrame:
+    """Evaluation records by id and by model name (one column of distinct names); without lists, all of them."""
+    return EV.lookup(evaluation_log_by_model(spark, base_dir), evaluation_ids, models)
+
+
+def serving_sequence_evaluations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Evaluation records of all sequence models that have answered requests."""
+    answered = read_table(spark, base_dir, "prediction_log").where(F.col("model_type") == "lstm")
+    return evaluation_lookup(spark, base_dir, models=answered.select("model_name").distinct())
+
+
 def evaluation_metrics_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sixteen flat metric columns from each live evaluation's saved report."""
     return EV.extract_metrics(EV.live_saves(_events(spark, base_dir)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelspark.functions import parse_json
 from panelspark.models import evaluation as MEV
 from panelspark.models import forest as RF
 from panelspark.models import store
@@ -432,7 +433,7 @@ def training_results_review(spark: SparkSession, base_dir: str) -> DataFrame:
     own = spark.read.parquet(evaluation_events_dir(spark, base_dir)).filter(F.col("op") == "save")
     newest = own.filter(F.col("model_name").isin("random_forest", "sequence_mlp")).groupBy("model_name", "dataset_type").agg(
         F.max_by("evaluation_id", "event_time").alias("evaluation_id"))
-    v = F.try_parse_json("metrics_json")
+    v = parse_json("metrics_json")
     number = lambda path: F.try_variant_get(v, path, "double")
     logged = whole_evaluation_log(spark, base_dir).join(newest.select("evaluation_id"), "evaluation_id", "left_semi").select(
         F.when(F.col("model_name") == "random_forest", "rf").otherwise("lstm").alias("model_type"),

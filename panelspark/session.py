@@ -13,7 +13,8 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -95,6 +96,21 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
+def write_by_part(df: DataFrame, key: str, table_dir: str, parts: int) -> DataFrame:
+    """Write a snapshot in `parts` folders by the hash of `key`, and read it back with the extra column `part`.
+
+    A filter or join that knows `part` reads only the folders that it needs,
+    whatever values `key` has. Full folders get several files, sparse ones one.
+    """
+    rows = df.withColumn("part", part_of(F.col(key), parts)).hint("rebalance", "part")
+    path = write_snapshot(rows, table_dir, ["part"])
+    return df.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def part_of(key: Column, parts: int) -> Column:
+    return F.coalesce(F.pmod(F.xxhash64(key), F.lit(parts)), F.lit(0)).cast("int")
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, table_dir: str, partition_by=None) -> DataFrame:
     """Write a snapshot and return a DataFrame reading it back (this also cuts lineage)."""
     path = write_snapshot(df, table_dir, partition_by)

@@ -173,3 +173,19 @@ def test_model_comparison(spark, sf001):
             assert r["gap"] == pytest.approx(rep[m]["accuracy"] - summ[m]["avg_accuracy"])
         else:
             assert r["gap"] is None
+
+
+def test_evaluation_lookup(spark, sf001):
+    whole = {r["evaluation_id"]: r["model_name"] for r in L.evaluation_log_apply(spark, sf001).collect()}
+    got = lambda **lists: sorted(r["evaluation_id"] for r in L.evaluation_lookup(spark, sf001, **lists).collect())
+    names = lambda *n: spark.createDataFrame([(x,) for x in n], "name string")
+    some = sorted(whole)[:3]
+    model = whole[some[0]]
+    assert got() == sorted(whole)
+    assert got(evaluation_ids=[*some, some[0], "none such"]) == some and got(evaluation_ids=[]) == [] == got(models=names())
+    assert got(models=names(model, None, model.upper() + " ")) == sorted(i for i, m in whole.items() if m == model)
+    assert got(evaluation_ids=some, models=names(model)) == [i for i in some if whole[i] == model]
+    serving = {r[0] for r in spark.read.parquet(f"{sf001}/prediction_log.parquet").where("model_type = 'lstm'").select("model_name").distinct().collect()}
+    found = L.serving_sequence_evaluations(spark, sf001)
+    assert sorted(r["evaluation_id"] for r in found.collect()) == sorted(i for i, m in whole.items() if m in serving)
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
