@@ -27,7 +27,7 @@ from panelspark.operators.evaluation_log import RECORD_COLUMNS
 from panelspark.schema import TABLE_SCHEMAS
 from panelspark.session import latest_snapshot, write_and_read, write_snapshot
 
-BUCKETS = 256
+BUCKETS = 32
 #: Parts beside the base after which a run folds them in.
 MOST_PARTS = 8
 #: Files that appear so long after they were written are still noticed.

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,25 +106,29 @@ def append_evaluation_events(spark: SparkSession, events: DataFrame, base_dir: s
     events.write.mode("append").parquet(evaluation_events_dir(spark, base_dir))
 
 
-def _forest(spark: SparkSession, base_dir: str):
-    got = RF.load(spark, forest_model_root(spark, base_dir))
-    if got is None:
-        forest_train_evaluate(spark, base_dir)
-        got = RF.load(spark, forest_model_root(spark, base_dir))
-    return got
+def _trained_forest(spark: SparkSession, base_dir: str) -> str:
+    """Folder of the forest that was trained last; the first call trains one."""
+    root = forest_model_root(spark, base_dir)
+    return store.latest_version(spark, root) or forest_run(spark, base_dir).path
+
+
+def serving_forest(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, store.Serving]:
+    """The forest that answers. Before any is deployed, the one trained last is."""
+    root = forest_model_root(spark, base_dir)
+    serving = store.serving(spark, root) or store.serve(spark, root, store.Serving("first", _trained_forest(spark, base_dir)))
+    return PipelineModel.load(f"{serving.path}/model"), serving
 
 
 def forest_cv_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four grid points of the forest search with their mean weighted F1 and the chosen one."""
-    _, path = _forest(spark, base_dir)
-    return spark.read.parquet(f"{path}/cv_results").select(
+    return spark.read.parquet(f"{_trained_forest(spark, base_dir)}/cv_results").select(
         F.col("min_rows_per_leaf").cast("int"), "feature_subset", "mean_f1", "chosen"
     )
 
 
 def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Importance of each panel feature in the saved forest (they sum to 1)."""
-    model, _ = _forest(spark, base_dir)
+    """Importance of each panel feature in the serving forest (they sum to 1)."""
+    model, _ = serving_forest(spark, base_dir)
     return spark.createDataFrame(RF.feature_importance(model), "feature string, importance double")
 
 
@@ -149,8 +154,8 @@ def _score_or_report(model, rows: DataFrame) -> DataFrame:
 
 
 def forest_score_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every ticker's newest curated panel row with the saved forest."""
-    model, _ = _forest(spark, base_dir)
+    """Score every ticker's newest curated panel row with the serving forest."""
+    model, _ = serving_forest(spark, base_dir)
     raw = spark.read.parquet(table_path(base_dir, "featured_quotes"))
     present = [c for c in ["ticker", "date", "loaded_at", *FEATURES] if c in raw.columns]
     curated = P.latest_per_key(raw.select(*present).filter(F.col("ticker").isNotNull()), ["ticker", "date"],
@@ -159,8 +164,8 @@ def forest_score_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forest_predict_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the saved forest to every clean panel row."""
-    model, _ = _forest(spark, base_dir)
+    """Apply the serving forest to every clean panel row."""
+    model, _ = serving_forest(spark, base_dir)
     clean = load_clean_panel(spark, base_dir)
     return RF.score(model, clean.select("ticker", "date", *RF.model_features(model))).select(
         "ticker", "date", "predicted_action", "prob_buy", "prob_sell", "prob_hold"
@@ -168,14 +173,14 @@ def forest_predict_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forest_score_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score each ticker's newest row as the asset service reports it with the saved forest."""
+    """Score each ticker's newest row as the asset service reports it with the serving forest."""
     landed, _ = PL.land(read_table(spark, base_dir, "asset_payloads"))
     return forest_score_newest(spark, base_dir, PL.latest_quotes(landed))
 
 
 def forest_score_newest(spark: SparkSession, base_dir: str, served: DataFrame) -> DataFrame:
     """Score the newest row per ticker of `served`, the output of `latest_quotes`."""
-    model, _ = _forest(spark, base_dir)
+    model, _ = serving_forest(spark, base_dir)
     return _score_or_report(model, _newest_per_ticker(served.drop("fetched_at", "payload_id"))).drop("status")
 
 
@@ -244,8 +249,6 @@ def sequence_run(spark: SparkSession, base_dir: str, cfg=None, model_name: str =
 
 
 def _sequence(spark: SparkSession, base_dir: str):
-    from pyspark.ml import PipelineModel
-
     root = sequence_model_root(spark, base_dir)
     path = store.latest_version(spark, root)
     if path is None:
@@ -291,7 +294,7 @@ def sequence_score_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_with_predictions(spark: SparkSession, base_dir: str, model_type: str = "lstm",
                             max_samples: int | None = None, output_dir: str | None = None) -> DataFrame:
-    """Score tickers with the saved forest or sequence model and write the predicted action and
+    """Score tickers with the serving forest or sequence model and write the predicted action and
     price back onto their clean panel rows (a written review table).
 
     Every ticker is scored unless `max_samples` asks for the `sample_tickers`
@@ -307,7 +310,7 @@ def enrich_with_predictions(spark: SparkSession, base_dir: str, model_type: str
         chosen = SEL.sample_tickers(clean, max_samples).select("ticker")
         clean = clean.join(F.broadcast(chosen), "ticker", "left_semi")
     if model_type in ("random_forest", "rf"):
-        model, _ = _forest(spark, base_dir)
+        model, _ = serving_forest(spark, base_dir)
         pred = RF.score(model, clean.select("ticker", "date", *RF.model_features(model))).select(
             "ticker", "date", "predicted_action", F.lit(None).cast("double").alias("predicted_price")
         )
@@ -428,7 +431,7 @@ def whole_evaluation_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def training_results_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest forest and sequence runs as the evaluation log holds them, per split, beside the
     best accuracy that the change feed has logged for that split."""
-    _forest(spark, base_dir)
+    _trained_forest(spark, base_dir)
     _sequence(spark, base_dir)
     own = spark.read.parquet(evaluation_events_dir(spark, base_dir)).filter(F.col("op") == "save")
     newest = own.filter(F.col("model_name").isin("random_forest", "sequence_mlp")).groupBy("model_name", "dataset_type").agg(
