@@ -8,13 +8,23 @@ from panelspark.operators import panel as P
 from panelspark.operators import windows as W
 from panelspark.plans.sqlparts import CLEAN_PANEL_CTE, CURATED_SQL, PROCESSED_CTE
 from panelspark.schema import FEATURES
-from panelspark.session import job_dir, write_and_read
+from panelspark.session import fingerprint, job_dir, write_and_read
+from panelspark.sources.bucketed import buckets_for, read_bucketed, write_bucketed
 from panelspark.sources.tables import read_panel, table_path
 
 
 def load_clean_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Curated, complete, labelled panel: the input of sequence, split and scoring jobs."""
-    return P.clean_panel(read_panel(spark, base_dir))
+    """Curated, complete, labelled panel: the input of sequence, split and scoring jobs.
+
+    It is stored in buckets by ticker and made anew only when the files of the
+    panel change. The jobs' per-ticker windows and joins then need no shuffle.
+    """
+    source = table_path(base_dir, "featured_quotes")
+    files, size = fingerprint(spark, source)
+    buckets = buckets_for(size)
+    layout = job_dir(spark, f"panel_by_ticker/{buckets}", source, files), "ticker", "date", buckets
+    stored = read_bucketed(spark, *layout)
+    return write_bucketed(P.clean_panel(read_panel(spark, base_dir)), *layout) if stored is None else stored
 
 
 def quotes_curate(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

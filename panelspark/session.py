@@ -68,9 +68,26 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_dir(spark)}/panelspark/{LAYOUT_VERSION}/{job}/{input_tag(*inputs)}"
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A tag of the files in `path` that changes when any does, and their size in bytes."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return input_tag(*map(str, sorted(found))), sum(size for _, size, _ in found)
+
+
+def new_snapshot(table_dir: str) -> str:
+    """Path of a snapshot folder that is yet to be written."""
+    return f"{table_dir}/snapshot={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write `df` as a new snapshot folder of `table_dir` and return its path."""
-    path = f"{table_dir}/snapshot={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = new_snapshot(table_dir)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
