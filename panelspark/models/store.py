@@ -52,6 +52,11 @@ def read_info(spark: SparkSession, path: str) -> dict:
     return json.loads(text)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    _, fs, marker = _fs(spark, f"{path}/{MARKER}")
+    return fs.exists(marker)
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     jvm, fs, p = _fs(spark, root)
     if not fs.exists(p):

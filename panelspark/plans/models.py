@@ -248,7 +248,8 @@ def sequence_run(spark: SparkSession, base_dir: str, cfg=None, model_name: str =
     return TrainingRun(out, split, "y_action", path)
 
 
-def _sequence(spark: SparkSession, base_dir: str):
+def sequence_model(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, str]:
+    """The newest saved sequence model with its scaler, and its folder; the first call trains one."""
     root = sequence_model_root(spark, base_dir)
     path = store.latest_version(spark, root)
     if path is None:
@@ -262,7 +263,7 @@ def sequence_predict_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     from panelspark.models import sequence as SQ
     from panelspark.operators import windows as W
 
-    model, _ = _sequence(spark, base_dir)
+    model, _ = sequence_model(spark, base_dir)
     wins = W.lookback_windows(load_clean_panel(spark, base_dir)).select("ticker", "end_date", "seq", "last_price")
     return SQ.score(model, wins).select(
         "ticker", "end_date", "predicted_action", "prob_buy", "prob_sell", "prob_hold", "predicted_return",
@@ -275,21 +276,24 @@ def sequence_score_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     from panelspark.models import sequence as SQ
     from panelspark.operators import windows as W
 
-    model, path = _sequence(spark, base_dir)
+    model, path = sequence_model(spark, base_dir)
     lookback = int(store.read_info(spark, path).get("lookback", 32))
     clean = load_clean_panel(spark, base_dir)
     newest = clean.groupBy("ticker").agg(
         F.max("date").alias("as_of_date"), F.max_by("close", "date").alias("last_price")
     )
-    scored = SQ.score(model, W.latest_windows(clean, lookback)).select(
-        "ticker", "predicted_action", "prob_buy", "prob_sell", "prob_hold", "predicted_return", "predicted_price"
-    )
-    j = newest.join(scored, "ticker", "left")
-    return j.select(
-        "ticker", "as_of_date", "last_price",
-        F.when(F.col("predicted_action").isNotNull(), "ok").otherwise("insufficient_history").alias("status"),
-        "predicted_action", "prob_buy", "prob_sell", "prob_hold", "predicted_return", "predicted_price",
-    )
+    return score_windows(model, newest.join(W.latest_windows(clean, lookback).select("ticker", "seq"), "ticker", "left"))
+
+
+def score_windows(model: PipelineModel, newest: DataFrame) -> DataFrame:
+    """Score each ticker's newest window (ticker, as_of_date, last_price, seq); without one, the status says why not."""
+    from panelspark.models import sequence as SQ
+
+    answer = ["predicted_action", "prob_buy", "prob_sell", "prob_hold", "predicted_return", "predicted_price"]
+    scored = SQ.score(model, newest.where("seq is not null")).select(
+        "ticker", "as_of_date", "last_price", F.lit("ok").alias("status"), *answer)
+    short = newest.where("seq is null").select("ticker", "as_of_date", "last_price", F.lit("insufficient_history").alias("status"))
+    return scored.unionByName(short, allowMissingColumns=True)
 
 
 def enrich_with_predictions(spark: SparkSession, base_dir: str, model_type: str = "lstm",
@@ -315,7 +319,7 @@ def enrich_with_predictions(spark: SparkSession, base_dir: str, model_type: str
             "ticker", "date", "predicted_action", F.lit(None).cast("double").alias("predicted_price")
         )
     elif model_type == "lstm":
-        model, _ = _sequence(spark, base_dir)
+        model, _ = sequence_model(spark, base_dir)
         wins = W.lookback_windows(clean).select("ticker", "end_date", "target_date", "seq", "last_price")
         pred = SQ.score(model, wins).select(
             "ticker", F.col("target_date").alias("date"), "predicted_action", "predicted_price"
@@ -356,7 +360,7 @@ def check_alignment(alignment: DataFrame) -> list[str]:
 def sequence_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training loss of the newest saved sequence model after each epoch (0: before the first), and its
     validation loss where that was measured."""
-    _, path = _sequence(spark, base_dir)
+    _, path = sequence_model(spark, base_dir)
     return spark.read.parquet(f"{path}/history").select("epoch", "loss", "val_loss")
 
 
@@ -432,7 +436,7 @@ def training_results_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest forest and sequence runs as the evaluation log holds them, per split, beside the
     best accuracy that the change feed has logged for that split."""
     _trained_forest(spark, base_dir)
-    _sequence(spark, base_dir)
+    sequence_model(spark, base_dir)
     own = spark.read.parquet(evaluation_events_dir(spark, base_dir)).filter(F.col("op") == "save")
     newest = own.filter(F.col("model_name").isin("random_forest", "sequence_mlp")).groupBy("model_name", "dataset_type").agg(
         F.max_by("evaluation_id", "event_time").alias("evaluation_id"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.operators import drift as D
 from panelspark.operators import panel as P
 from panelspark.operators import windows as W
 from panelspark.plans.sqlparts import CLEAN_PANEL_CTE, CURATED_SQL, PROCESSED_CTE
 from panelspark.schema import FEATURES
-from panelspark.session import fingerprint, job_dir, write_and_read
+from panelspark.session import fingerprint, job_dir, latest_snapshot, write_and_read
 from panelspark.sources.bucketed import buckets_for, read_bucketed, write_bucketed
 from panelspark.sources.tables import read_panel, table_path
 
@@ -37,6 +38,20 @@ def quotes_curate(spark: SparkSession, base_dir: str, output_dir: str | None = N
 CURATED_PANEL_SQL = CURATED_SQL
 
 
+def feature_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A sketch per feature and day of the curated panel, made anew only when the panel's files change."""
+    source = table_path(base_dir, "featured_quotes")
+    folder = job_dir(spark, "feature_sketches", source, fingerprint(spark, source)[0])
+    if stored := latest_snapshot(spark, folder):
+        return spark.read.parquet(stored)
+    return write_and_read(spark, D.day_sketches(P.curate_panel(read_panel(spark, base_dir))), folder)
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drift monitor: how far each feature's values moved from one quarter to the next."""
+    return D.quarterly_drift(feature_sketches(spark, base_dir))
+
+
 def quotes_preprocess_label(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Preprocess step: drop incomplete rows, add signals and target, write the processed table."""
     processed = P.preprocess(read_panel(spark, base_dir))

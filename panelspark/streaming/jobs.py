@@ -5,14 +5,17 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelspark.functions import normalize_action, utc_day
+from panelspark.models import store
 from panelspark.operators import evaluation_log as EV
 from panelspark.operators import panel as P
+from panelspark.plans import models as M
 from panelspark.session import job_dir
 from panelspark.sources import payloads as PL
 from panelspark.sources.tables import check_features, table_path
@@ -150,6 +153,63 @@ EV_LOG_SCHEMA = (
 )
 
 
+def newest_windows(panel: DataFrame, lookback: int, features: list[str]) -> DataFrame:
+    """Per ticker of a batch, its newest complete rows so far: (ticker, as_of_date, last_price, seq).
+
+    The state holds the newest version of each of the ticker's days, as a restated
+    row may drop out and let an older day move up; it grows with the calendar
+    only. `seq` is NULL with fewer than `lookback` complete rows, and all is NULL without any.
+    """
+    width, close = 2 + len(features), 2 + features.index("close")
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # a row is the day, when it was loaded and the features; missing values are NaN
+        known = [np.frombuffer(state.get[0]).reshape(-1, width)] if state.exists else []
+        rows = np.vstack(known + [b[["day", "loaded", *features]].to_numpy(float) for b in batches])
+        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+        rows = rows[np.append(rows[1:, 0] != rows[:-1, 0], True)]
+        state.update((rows.tobytes(),))
+        complete = rows[np.isfinite(rows).all(axis=1)]
+        last = complete[-1] if len(complete) else None
+        yield pd.DataFrame({
+            "ticker": [key[0]], "day": [None if last is None else int(last[0])], "last_price": [None if last is None else last[close]],
+            "seq": [complete[-lookback:, 2:].tolist() if len(complete) >= lookback else None]})
+
+    rows = panel.where("ticker is not null").select("ticker", F.unix_date("date").alias("day"), F.unix_micros("loaded_at").alias("loaded"), *features)
+    return rows.groupBy("ticker").applyInPandasWithState(
+        update, "ticker string, day int, last_price double, seq array<array<double>>", "days binary", "update", GroupStateTimeout.NoTimeout
+    ).select("ticker", F.date_from_unix_date("day").alias("as_of_date"), "last_price", "seq")
+
+
+def sequence_score_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep every ticker's sequence prediction current as panel rows arrive, late and restated ones included.
+
+    Each batch scores the tickers that it touched and writes them as a new
+    version. A new model begins a stream of its own, as it changes every score.
+    """
+    model, path = M.sequence_model(spark, base_dir)
+    info = store.read_info(spark, path)
+    root = job_dir(spark, "sequence_score_stream", table_path(base_dir, "featured_quotes"), path)
+    win_path, _ = idempotent_batch_writer(spark, f"{root}/windows")
+    score_path, scored = idempotent_batch_writer(spark, f"{root}/scores")
+    windows = newest_windows(read_stream(spark, base_dir, "featured_quotes", max_files_per_trigger), int(info["lookback"]), info["features"])
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        # written in every attempt, as this is what moves the state on
+        batch.write.mode("append").parquet(win_path(batch_id))
+        if not scored(batch_id):
+            known = spark.read.schema(windows.schema).parquet(win_path(batch_id)).distinct()
+            M.score_windows(model, known).withColumn("version", F.lit(batch_id)).write.mode("append").parquet(score_path(batch_id))
+
+    run_to_end(windows.writeStream.foreachBatch(score_batch).outputMode("update").trigger(availableNow=True)
+               .option("checkpointLocation", f"{root}/_checkpoints/scores").start())
+    schema = M.score_windows(model, spark.createDataFrame([], windows.schema)).schema
+    versions = spark.read.schema(f"{schema.toDDL()}, version long").parquet(f"{root}/scores/*") if exists(spark, f"{root}/scores") else \
+        spark.createDataFrame([], f"{schema.toDDL()}, version long")
+    newest = versions.groupBy("ticker").agg(F.max_by(F.struct(*schema.names[1:]), "version").alias("s"))
+    return newest.select("ticker", "s.*").where("as_of_date is not null")
+
+
 def prediction_stream_daily_actions(
     spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

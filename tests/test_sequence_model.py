@@ -46,7 +46,7 @@ def test_latest_and_reload(spark, sf001, trained):
 
     w = W.lookback_windows(M.load_clean_panel(spark, sf001)).select("ticker", "end_date", "seq", "last_price").limit(50)
     a = SQ.score(again, w).select("ticker", "end_date", "prob_buy", "predicted_return")
-    model, _ = M._sequence(spark, sf001)
+    model, _ = M.sequence_model(spark, sf001)
     b = SQ.score(model, w).select("ticker", "end_date", "prob_buy", "predicted_return")
     assert a.exceptAll(b).count() == 0 and wins.count() == 50
 
