@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions import encode_action, normalize_action
 from panelspark.operators import predictions as PR
 from panelspark.operators import selection as SEL
+from panelspark.operators import served as SV
 from panelspark.plans.quotes import load_clean_panel
 from panelspark.plans.sqlparts import CLEAN_PANEL_CTE
 from panelspark.sources.tables import read_table
@@ -151,6 +152,82 @@ def prediction_class_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.class_report(PR.confusion(_pairs(spark, base_dir)))
 
 
+def model_ab_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every two versions of a model type by what they served: differences of accuracy and F1 with their 95 % intervals."""
+    return SV.ab_test(_pairs(spark, base_dir))
+
+
+def signal_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and day, what its buy and sell signals gained by the next trading day, beside the market."""
+    return SV.backtest(_log(spark, base_dir), load_clean_panel(spark, base_dir))
+
+
+BACKTEST_SQL = f"""
+WITH {CLEAN_PANEL_CTE.strip()},
+following AS (
+  SELECT ticker, date, lead(date) OVER w AS next_date, CASE WHEN close <> 0 THEN lead(close) OVER w / close - 1 END AS ret
+  FROM clean WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+market AS (SELECT date, avg(ret) AS market FROM following WHERE ret IS NOT NULL GROUP BY date),
+p AS (SELECT DISTINCT ON (prediction_id) *, replace(lower(predicted_action), '_target', '') AS action FROM prediction_log),
+first AS (
+  SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY model_name, ticker, as_of_date ORDER BY requested_at, prediction_id) = 1
+),
+daily AS (
+  SELECT model_name, as_of_date, count(*) FILTER (WHERE action = 'buy') AS buys, count(*) FILTER (WHERE action = 'sell') AS sells,
+    avg(CASE action WHEN 'buy' THEN ret ELSE -ret END) AS gain
+  FROM first JOIN following f ON f.ticker = first.ticker AND f.date = as_of_date
+  WHERE action IN ('buy', 'sell') AND ret IS NOT NULL AND CAST(timezone('UTC', requested_at) AS DATE) <= next_date
+  GROUP BY ALL
+)
+SELECT model_name, as_of_date, buys, sells, gain, sum(gain) OVER (PARTITION BY model_name ORDER BY as_of_date) AS total_gain, market
+FROM daily JOIN market ON market.date = as_of_date
+"""
+
+
+def action_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model and action, the probability threshold with the best F1 so far, tested on later predictions."""
+    return SV.best_thresholds(_pairs(spark, base_dir))
+
+
+THRESHOLDS_SQL = f"""
+WITH {PAIRS_CTE},
+whole AS (
+  SELECT * FROM evaluated WHERE NOT isnan(prob_buy) AND NOT isnan(prob_sell) AND NOT isnan(prob_hold)
+),
+days AS (
+  SELECT model_name, as_of_date, sum(count(*)) OVER (PARTITION BY model_name ORDER BY as_of_date) AS so_far,
+    sum(count(*)) OVER (PARTITION BY model_name) AS total
+  FROM whole GROUP BY model_name, as_of_date
+),
+cuts AS (SELECT model_name, min(as_of_date) AS cut_date FROM days WHERE so_far * 10 >= total * 6 GROUP BY model_name),
+asked AS (
+  SELECT model_name, cut_date, as_of_date > cut_date AS later, label, true_label = label AS t, action = label AS plain,
+    CASE label WHEN 'buy' THEN prob_buy WHEN 'sell' THEN prob_sell ELSE prob_hold END AS p
+  FROM whole JOIN cuts USING (model_name), (VALUES ('buy'), ('sell'), ('hold')) l(label)
+),
+steps AS (SELECT model_name, label, p, count(*) AS n, count(*) FILTER (WHERE t) AS hits FROM asked WHERE NOT later GROUP BY ALL),
+scored AS (
+  SELECT model_name, label, p, 2 * sum(hits) OVER down / (sum(n) OVER down + sum(hits) OVER (PARTITION BY model_name, label)) AS f1
+  FROM steps WINDOW down AS (PARTITION BY model_name, label ORDER BY p DESC)
+),
+best AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY model_name, label ORDER BY f1 DESC, p DESC) = 1),
+counts AS (
+  SELECT model_name, label, cut_date, best.p AS threshold, best.f1 AS past_f1, count(*) FILTER (WHERE later) AS later_pairs,
+    count(*) FILTER (WHERE later AND t) AS pos,
+    count(*) FILTER (WHERE later AND asked.p >= best.p) AS yes, count(*) FILTER (WHERE later AND t AND asked.p >= best.p) AS hits,
+    count(*) FILTER (WHERE later AND plain) AS plain_yes, count(*) FILTER (WHERE later AND t AND plain) AS plain_hits
+  FROM asked JOIN best USING (model_name, label) GROUP BY ALL
+)
+SELECT model_name, label, cut_date, threshold, past_f1, later_pairs,
+  coalesce(hits / nullif(yes, 0), 0) AS precision, coalesce(hits / nullif(pos, 0), 0) AS recall,
+  coalesce(2 * hits / nullif(yes + pos, 0), 0) AS f1,
+  coalesce(plain_hits / nullif(plain_yes, 0), 0) AS plain_precision, coalesce(plain_hits / nullif(pos, 0), 0) AS plain_recall,
+  coalesce(2 * plain_hits / nullif(plain_yes + pos, 0), 0) AS plain_f1
+FROM counts
+"""
+
+
 def _return_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.return_pairs(_log(spark, base_dir), load_clean_panel(spark, base_dir))
 
