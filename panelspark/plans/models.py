@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark.functions import parse_json
+from panelspark.models import calibration as CAL
 from panelspark.models import evaluation as MEV
 from panelspark.models import forest as RF
 from panelspark.models import store
@@ -22,7 +23,7 @@ from panelspark.operators import training_log as TR
 from panelspark.operators.predictions import class_report
 from panelspark.plans.quotes import load_clean_panel
 from panelspark.schema import ACTIONS, FEATURES
-from panelspark.session import job_dir, write_and_read
+from panelspark.session import job_dir, write_and_read, write_snapshot
 from panelspark.sources import payloads as PL
 from panelspark.sources.tables import read_panel, read_table, table_path
 
@@ -74,7 +75,8 @@ def forest_run(spark: SparkSession, base_dir: str, cfg: RF.ForestConfig | None =
     clean = load_clean_panel(spark, base_dir) if clean is None else clean
     clean = P.coerce_numeric(clean.select("ticker", "date", "label", *cfg.features), cfg.features, "label")
     assigned = SP.stratified_split(clean, "label", ["ticker", "date"], cfg.test_size, cfg.val_size, cfg.seed)
-    rows = write_and_read(spark, assigned, job_dir(spark, "forest_split", _panel_tag(base_dir), str(cfg.seed)))
+    split = write_snapshot(assigned, job_dir(spark, "forest_split", _panel_tag(base_dir), str(cfg.seed)))
+    rows = spark.read.parquet(split)
     train_rows = rows.filter(F.col("split") == "train")
     model, cv = RF.train(spark, train_rows, cfg)
     held = RF.prepare(rows.filter(F.col("split").isin("validation", "test")))
@@ -85,8 +87,7 @@ def forest_run(spark: SparkSession, base_dir: str, cfg: RF.ForestConfig | None =
     cells = kept_small(MEV.split_confusion(scored))
     report = kept_small(class_report(cells, "dataset_type").select(*REPORT_SCHEMA.fieldNames()))
     append_evaluation_events(spark, MEV.evaluation_records(cells, model_name), base_dir)
-    path = RF.save(spark, model, forest_model_root(spark, base_dir), {"model_name": model_name})
-    spark.createDataFrame(cv).write.parquet(f"{path}/cv_results")
+    path = RF.save(spark, model, forest_model_root(spark, base_dir), {"model_name": model_name, "split": split, "search": cv})
     log.info("forest saved to %s", path)
     return TrainingRun(report, rows, "label", path)
 
@@ -121,9 +122,19 @@ def serving_forest(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, s
 
 def forest_cv_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four grid points of the forest search with their mean weighted F1 and the chosen one."""
-    return spark.read.parquet(f"{_trained_forest(spark, base_dir)}/cv_results").select(
-        F.col("min_rows_per_leaf").cast("int"), "feature_subset", "mean_f1", "chosen"
-    )
+    search = store.read_info(spark, _trained_forest(spark, base_dir))["search"]
+    return spark.createDataFrame([tuple(s[c] for c in ("min_rows_per_leaf", "feature_subset", "mean_f1", "chosen")) for s in search],
+                                 "min_rows_per_leaf int, feature_subset string, mean_f1 double, chosen boolean")
+
+
+def forest_calibrate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correct the trained forest's probabilities on its validation rows, save both together, and
+    report on its test rows how well the raw and the corrected ones match what happened."""
+    path = _trained_forest(spark, base_dir)
+    rows = spark.read.parquet(store.read_info(spark, path)["split"])
+    model = CAL.calibrate(PipelineModel.load(f"{path}/model"), rows.where("split = 'validation'"))
+    RF.save(spark, model, job_dir(spark, "forest_calibrated", _panel_tag(base_dir)), {"calibrates": path})
+    return CAL.reliability(CAL.probabilities(model, rows.where("split = 'test'")))
 
 
 def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:

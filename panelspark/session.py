@@ -60,7 +60,7 @@ def input_tag(*parts: str) -> str:
 # Version of the on-disk layout of job folders. Streaming checkpoints only
 # resume a plan of the same shape, and saved tables and models follow the code
 # that wrote them, so a change of either bumps this and starts fresh folders.
-LAYOUT_VERSION = "v5"
+LAYOUT_VERSION = "v6"
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
