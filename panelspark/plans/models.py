@@ -65,18 +65,20 @@ def forest_train_evaluate(spark: SparkSession, base_dir: str, cfg: RF.ForestConf
 
 
 def forest_run(spark: SparkSession, base_dir: str, cfg: RF.ForestConfig | None = None,
-               model_name: str = "random_forest", clean: DataFrame | None = None) -> TrainingRun:
+               model_name: str = "random_forest", clean: DataFrame | None = None, split: DataFrame | None = None) -> TrainingRun:
     """Clean and label, stratified split (written), cross-validated search, evaluation on
     validation and test (appended to the evaluation log), versioned model save.
 
-    `clean` replaces the cleaned and labelled panel; its features may be text.
+    The caller can supply what a stage would make: `clean` (the cleaned and
+    labelled panel, whose features may be text) and `split` (ticker, date, split).
     """
     cfg = cfg or RF.ForestConfig()
     clean = load_clean_panel(spark, base_dir) if clean is None else clean
     clean = P.coerce_numeric(clean.select("ticker", "date", "label", *cfg.features), cfg.features, "label")
-    assigned = SP.stratified_split(clean, "label", ["ticker", "date"], cfg.test_size, cfg.val_size, cfg.seed)
-    split = write_snapshot(assigned, job_dir(spark, "forest_split", _panel_tag(base_dir), str(cfg.seed)))
-    rows = spark.read.parquet(split)
+    assigned = SP.stratified_split(clean, "label", ["ticker", "date"], cfg.test_size, cfg.val_size, cfg.seed) if split is None else (
+        clean.join(split.select("ticker", "date", "split"), ["ticker", "date"]))
+    written = write_snapshot(assigned, job_dir(spark, "forest_split", _panel_tag(base_dir), str(cfg.seed)))
+    rows = spark.read.parquet(written)
     train_rows = rows.filter(F.col("split") == "train")
     model, cv = RF.train(spark, train_rows, cfg)
     held = RF.prepare(rows.filter(F.col("split").isin("validation", "test")))
@@ -87,7 +89,7 @@ def forest_run(spark: SparkSession, base_dir: str, cfg: RF.ForestConfig | None =
     cells = kept_small(MEV.split_confusion(scored))
     report = kept_small(class_report(cells, "dataset_type").select(*REPORT_SCHEMA.fieldNames()))
     append_evaluation_events(spark, MEV.evaluation_records(cells, model_name), base_dir)
-    path = RF.save(spark, model, forest_model_root(spark, base_dir), {"model_name": model_name, "split": split, "search": cv})
+    path = RF.save(spark, model, forest_model_root(spark, base_dir), {"model_name": model_name, "split": written, "search": cv})
     log.info("forest saved to %s", path)
     return TrainingRun(report, rows, "label", path)
 
@@ -212,12 +214,14 @@ def sequence_train_evaluate(spark: SparkSession, base_dir: str, cfg=None,
 
 
 def sequence_run(spark: SparkSession, base_dir: str, cfg=None, model_name: str = "sequence_mlp",
-                 clean: DataFrame | None = None) -> TrainingRun:
+                 clean: DataFrame | None = None, split: DataFrame | None = None,
+                 scaler: tuple[list[float], list[float]] | None = None) -> TrainingRun:
     """Windows of cleaned rows, stratified window split (written), scaler fitted on training
-    windows, action and return heads, evaluation (appended to the evaluation log), training
-    history and a versioned save of scaler and heads together.
+    windows, network with an action and a return head, evaluation (appended to the evaluation log), training
+    history and a versioned save of scaler and network together.
 
-    `clean` replaces the cleaned and labelled panel.
+    The caller can supply what a stage would make: `clean` (the cleaned and
+    labelled panel), `split` (ticker, end_date, split) and `scaler` (means and deviations).
     """
     from panelspark.models import sequence as SQ
     from panelspark.operators import scaler as S
@@ -228,20 +232,17 @@ def sequence_run(spark: SparkSession, base_dir: str, cfg=None, model_name: str =
     keys = W.lookback_windows(clean, cfg.lookback, cfg.horizon, cfg.features, with_seq=False).select(
         "ticker", "end_date", "y_action"
     )
-    assigned = SP.stratified_split(keys, "y_action", ["ticker", "end_date"], cfg.test_size, cfg.val_size, cfg.seed)
+    assigned = SP.stratified_split(keys, "y_action", ["ticker", "end_date"], cfg.test_size, cfg.val_size, cfg.seed) if split is None else (
+        keys.join(split.select("ticker", "end_date", "split"), ["ticker", "end_date"]))
     split = write_and_read(spark, assigned, job_dir(spark, "window_split", _panel_tag(base_dir), str(cfg.seed)))
-    copies = SP.balanced_copies(split.filter(F.col("split") == "train"), "y_action", ["ticker", "end_date"], cfg.seed)
-    # split and copies are joined onto the base rows (13 values each), not onto built
-    # windows (lookback x 13 values each), and then carried through the window pass
-    ends = split.join(copies.select("ticker", "end_date", "copies"), ["ticker", "end_date"], "left").select(
-        "ticker", F.col("end_date").alias("date"), "split", "copies")
-    clean_s = clean.join(ends, ["ticker", "date"], "left")
-    windows = W.lookback_windows(clean_s, cfg.lookback, cfg.horizon, cfg.features, carry=["split", "copies"])
-    mean, std = S.scaler_arrays(
+    # the split is joined onto the base rows (13 values each), not onto built windows
+    # (lookback x 13 values each), and then carried through the window pass
+    clean_s = clean.join(split.select("ticker", F.col("end_date").alias("date"), "split"), ["ticker", "date"], "left")
+    windows = W.lookback_windows(clean_s, cfg.lookback, cfg.horizon, cfg.features, carry=["split"])
+    mean, std = scaler or S.scaler_arrays(
         S.fit_window_scaler(clean_s, None, cfg.lookback, cfg.features, end_flag=F.col("split") == "train")
     )
-    part = lambda name: windows.filter(F.col("split") == name)
-    model, history = SQ.train(part("train"), part("validation"), mean, std, cfg)
+    model, history = SQ.train(windows, mean, std, cfg)
     held = SQ.score(model, windows.filter(F.col("split").isin("validation", "test")))
     held = held.select(F.col("split").alias("dataset_type"), F.col("y_action").alias("true_label"),
                        F.col("predicted_action").alias("predicted_label"), "last_price", "future_price",
@@ -253,7 +254,7 @@ def sequence_run(spark: SparkSession, base_dir: str, cfg=None, model_name: str =
     append_evaluation_events(spark, MEV.evaluation_records(cells, model_name, prices), base_dir)
     path = store.new_version(sequence_model_root(spark, base_dir))
     model.write().save(f"{path}/model")
-    spark.createDataFrame([(i, *losses) for i, losses in enumerate(history)], "epoch int, loss double, val_loss double").write.parquet(
+    spark.createDataFrame([(h["epoch"], h["train_loss"], h["val_loss"]) for h in history], "epoch int, loss double, val_loss double").write.parquet(
         f"{path}/history")
     store.mark_complete(spark, path, {"model_name": model_name, "features": cfg.features, "lookback": cfg.lookback})
     return TrainingRun(out, split, "y_action", path)
@@ -369,8 +370,7 @@ def check_alignment(alignment: DataFrame) -> list[str]:
 
 
 def sequence_training_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training loss of the newest saved sequence model after each epoch (0: before the first), and its
-    validation loss where that was measured."""
+    """Training and validation loss of the newest saved sequence model after every epoch."""
     _, path = sequence_model(spark, base_dir)
     return spark.read.parquet(f"{path}/history").select("epoch", "loss", "val_loss")
 
@@ -387,21 +387,28 @@ def config_from_request(payload: str | dict):
     from panelspark.models import sequence as SQ
 
     text = payload if isinstance(payload, str) else json.dumps(payload)
-    request = SparkSession.active().createDataFrame([("", text)], "request_id string, request_payload string")
-    if reason := TR.validate_config(request).first()["reason"]:
-        raise ValueError(f"training request rejected: {reason}")
+    def reasons(payloads: dict[str, str]) -> dict[str, str]:
+        requests = SparkSession.active().createDataFrame(list(payloads.items()), "request_id string, request_payload string")
+        return {r["request_id"]: r["reason"] for r in TR.validate_config(requests).where("not valid").collect()}
+
+    if reason := reasons({"": text}).get(""):
+        if reason == "no_payload":
+            raise ValueError("training request rejected: it is no JSON object")
+        # each setting is judged alone, to tell which ones are wrong
+        wrong = reasons({k: json.dumps({k: v}) for k, v in json.loads(text).items()})
+        raise ValueError("training request rejected: " + ", ".join(f"{k} ({why})" for k, why in sorted(wrong.items())))
     conf = json.loads(text)
     model_type = conf.get("model_type", "random_forest")
     forest = model_type in ("random_forest", "rf")
-    idle = ["epochs", "batch_size", "lr", "lookback", "horizon", "units", "dropout"] if forest else ["n_jobs", "lr", "dropout"]
+    idle = ["epochs", "batch_size", "lr", "lookback", "horizon", "units", "dropout"] if forest else ["n_jobs", "dropout"]
     if named := [k for k in idle if k in conf]:
         raise ValueError(f"training request rejected: no effect on this model: {', '.join(named)}")
     common = {k: conf[k] for k in ("test_size", "val_size") if k in conf}
     if forest:
         extra = {"parallelism": conf["n_jobs"]} if "n_jobs" in conf else {}
         return "random_forest", RF.ForestConfig(**common, **extra)
-    mapping = {"lookback": "lookback", "horizon": "horizon", "units": "units", "epochs": "max_iter",
-               "batch_size": "block_size"}
+    mapping = {"lookback": "lookback", "horizon": "horizon", "units": "units", "epochs": "epochs",
+               "batch_size": "batch_size", "lr": "learning_rate"}
     return "lstm", SQ.SequenceConfig(**common, **{v: conf[k] for k, v in mapping.items() if k in conf})
 
 
@@ -412,19 +419,20 @@ RUN_SCHEMA = ("model_type string, model_path string, loaded_rows bigint, samples
 
 def run_pipeline(spark: SparkSession, base_dir: str,
                  requests: Sequence[str | dict] = ({"model_type": "rf"}, {"model_type": "lstm"}),
-                 clean: DataFrame | None = None) -> DataFrame:
+                 clean: DataFrame | None = None, splits: dict[str, DataFrame] | None = None) -> DataFrame:
     """Complete training runs, one per request: load, clean, label, split, train, evaluate, log and save.
 
     All requests are checked before anything is loaded. A caller that has the
-    cleaned and labelled panel already passes it as `clean`. Returns a row per
-    run with what its stages produced.
+    cleaned and labelled panel already passes it as `clean`, and its own splits as
+    `splits`, by model family (random_forest, lstm). Returns a row per run with what
+    its stages produced.
     """
     configs = [config_from_request(r) for r in requests]
     loaded = (read_panel(spark, base_dir) if clean is None else clean).count()
     rows = []
     for kind, cfg in configs:
         forest = kind == "random_forest"
-        run = (forest_run if forest else sequence_run)(spark, base_dir, cfg, clean=clean)
+        run = (forest_run if forest else sequence_run)(spark, base_dir, cfg, clean=clean, split=(splits or {}).get(kind))
         count = lambda column, value: F.count_if(F.col(column) == value)
         sizes = run.split.agg(F.count("*"), *[count(run.label, a) for a in ACTIONS],
                               *[count("split", part) for part in ("train", "validation", "test")]).first()

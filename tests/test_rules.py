@@ -133,7 +133,7 @@ def test_training_runs_are_in_the_evaluation_log(spark, odd):
 
     before = L.evaluation_summary(spark, odd).collect()
     M.forest_train_evaluate(spark, odd, RF.ForestConfig(num_trees=3, max_depth=4, leaf_grid=[1], subset_grid=["sqrt"], folds=2))
-    M.sequence_train_evaluate(spark, odd, SQ.SequenceConfig(max_iter=5, units=4))
+    M.sequence_train_evaluate(spark, odd, SQ.SequenceConfig(epochs=3, units=4))
     rows = {(r["model_type"], r["dataset_type"]): r for r in M.training_results_review(spark, odd).collect()}
     assert set(rows) == {(m, d) for m in ("rf", "lstm") for d in ("validation", "test")}
     for (kind, _), r in rows.items():

@@ -9,7 +9,7 @@ from panelspark.plans import models as M
 
 @pytest.fixture(scope="module")
 def trained(spark, sf001):
-    return M.sequence_train_evaluate(spark, sf001, SQ.SequenceConfig(units=16, max_iter=15)).collect()
+    return M.sequence_train_evaluate(spark, sf001, SQ.SequenceConfig(units=16, epochs=8)).collect()
 
 
 def test_report(trained):
