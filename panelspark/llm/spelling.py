@@ -28,7 +28,9 @@ MORE_FREQUENT = 2
 #: Letters beside a pair that count as near to it.
 NEAR = 3
 #: Distinct words that a task counts before it hands them on.
-_MOST_COUNTED = 1_000_000
+_MOST_COUNTED = 200_000
+#: Words whose index entries are made at a time.
+_AT_ONCE = 2_000
 #: Latin-1 bytes: letters in lower case (only A to Z have another), all else a space.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 
@@ -111,7 +113,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def entries(of_pivots: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (whole.slice(at, _AT_ONCE) for whole in batches for at in range(0, len(whole), _AT_ONCE)):
                 rows = []
                 for word, n in zip(*(c.to_pylist() for c in batch.columns)):
                     begins, last = prefix(word, order)
