@@ -9,7 +9,7 @@ from panelspark.functions.labels import (
     sell_signal,
     target_label,
 )
-from panelspark.functions.text import parse_json, parse_number, parse_object
+from panelspark.functions.text import is_json, parse_json, parse_number, parse_object
 
 __all__ = [
     "all_finite",
@@ -17,6 +17,7 @@ __all__ = [
     "clip_for_scoring",
     "encode_action",
     "is_finite",
+    "is_json",
     "normalize_action",
     "parse_json",
     "parse_number",
