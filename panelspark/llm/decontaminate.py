@@ -29,8 +29,8 @@ SPAN = 9
 #: An item that is shorter has to agree in the same share of its words.
 PASSAGE_WORDS = 12
 AGREEING_WORDS = 10
-#: Benchmark seeds that are sent to every executor; more of them are joined by a shuffle.
-MAX_SENT_SEEDS = 2_000_000
+#: Seeds, or numbers of documents, that are sent to every executor; more of them are joined by a shuffle.
+MAX_SENT_KEYS = 2_000_000
 
 
 def words(text: Column) -> Column:
@@ -40,8 +40,18 @@ def words(text: Column) -> Column:
 
 
 def numbered(rows: DataFrame, key: str) -> DataFrame:
-    """`key`, the hashed words of the text, and a number `row` of id and text, which tells rows apart whose id is null or repeats."""
-    return rows.select(key, F.xxhash64(key, "text").alias("row"), F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("tokens"))
+    """`key`, the text, and a number `row` of both, which tells rows apart whose id is null or repeats."""
+    return rows.select(key, "text", F.xxhash64(key, "text").alias("row"))
+
+
+def hashed(texts: DataFrame) -> DataFrame:
+    """Replace the text by `tokens`, its hashed words."""
+    return texts.withColumn("tokens", F.transform(words(F.col("text")), lambda w: F.xxhash64(w))).drop("text")
+
+
+def sent(keys: DataFrame, rows: int) -> DataFrame:
+    """`keys`, one number a row, sent to every executor if they are at most `rows` <= MAX_SENT_KEYS."""
+    return F.broadcast(keys) if rows <= MAX_SENT_KEYS else keys
 
 
 def seeds(tokens: Column) -> Column:
@@ -53,7 +63,7 @@ def seeds(tokens: Column) -> Column:
 
 def seed_rows(texts: DataFrame) -> DataFrame:
     """(row, at, seed) for every window and mask."""
-    return (texts.select("row", F.posexplode(seeds(F.col("tokens"))).alias("entry", "seed"))
+    return (hashed(texts).select("row", F.posexplode(seeds(F.col("tokens"))).alias("entry", "seed"))
             .select("row", F.floor(F.col("entry") / len(MASKS)).cast("int").alias("at"), "seed"))
 
 
@@ -77,12 +87,12 @@ def compared(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame, D
     All three hold only what lies around hits.
     """
     known = stored(seed_rows(items).select("row", "seed").distinct(), "benchmark_seeds")
-    wanted = known.select("seed").distinct()
-    if known.count() <= MAX_SENT_SEEDS:
-        wanted = F.broadcast(wanted)
+    wanted = sent(known.select("seed").distinct(), known.count())
     hits = stored(seed_rows(docs).join(wanted, "seed", "left_semi").distinct(), "benchmark_hits")
     places = stored(hits.groupBy("row").agg(F.collect_set("at").alias("places")), "benchmark_places")
-    near = stored(docs.join(places, "row").distinct(), "documents_near_benchmark")
+    # texts without a hit stay where they are
+    met = docs.join(sent(places.select("row"), places.count()), "row", "left_semi")
+    near = stored(hashed(met.distinct().join(places, "row")), "documents_near_benchmark")
     around = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at - (PASSAGE_WORDS - SPAN), at))))
     lengths = range(SPAN, PASSAGE_WORDS + 1)
     passage = F.col("passage")
@@ -90,7 +100,7 @@ def compared(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame, D
     met = known.join(hits.select("seed").distinct(), "seed", "left_semi").select("row").distinct()
     size = F.least(F.size("tokens"), F.lit(PASSAGE_WORDS))
     by_size = F.coalesce(*[F.when(F.col("size") == n, choices(passage, n)) for n in lengths])
-    in_items = passage_rows(items.join(met, "row").distinct().withColumn("size", size),
+    in_items = passage_rows(hashed(items.join(met, "row").distinct()).withColumn("size", size),
                             F.sequence(F.lit(0), F.size("tokens") - F.col("size")), by_size, "size")
     return near, in_docs, in_items.drop("size")
 
@@ -131,7 +141,7 @@ def overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     begin = F.greatest("doc_word", F.lit(0))
     there = F.slice("tokens", begin + 1, F.size("item_tokens"))
     agree = F.zip_with(there, F.slice("item_tokens", begin - F.col("doc_word") + 1, F.size("item_tokens")), lambda a, b: F.when(a == b, 1).otherwise(0))
-    return (links.join(items.select("item_id", F.col("row").alias("item"), F.col("tokens").alias("item_tokens")).distinct(), "item")
+    return (links.join(hashed(items.distinct()).select("item_id", F.col("row").alias("item"), F.col("tokens").alias("item_tokens")), "item")
             .join(near.select("doc_id", F.col("row").alias("doc"), "tokens"), "doc")
             .select("doc_id", "item_id", "doc_word", F.aggregate(agree, F.lit(0), lambda s, x: s + x).alias("matched_words"), "passage"))
 

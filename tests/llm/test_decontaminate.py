@@ -39,7 +39,7 @@ def test_a_large_benchmark_is_joined_by_a_shuffle(spark, monkeypatch):
     passage = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(1, f"a b {passage}"), (2, "a b c")], "doc_id long, text string")
     bench = spark.createDataFrame([(5, passage)], "item_id long, text string")
-    monkeypatch.setattr(D, "MAX_SENT_SEEDS", 0)
+    monkeypatch.setattr(D, "MAX_SENT_KEYS", 0)
     assert [tuple(r)[:4] for r in D.overlaps(docs, bench).collect()] == [(1, 5, 2, 20)]
 
 
