@@ -88,7 +88,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """
     columns = ["page_id", "url", "payload_digest", "payload_bytes", "refers_to", "html"]
     pages = pages.select("page_id", "url", "html")
-    sample = sampled(pages, SAMPLE_RECORDS, "page_id", "url").withColumn("html", F.substring("html", 1, SAMPLE_CHARS)).collect()
+    # cut first, so that no whole page is sorted or sent
+    sample = sampled(pages.withColumn("html", F.substring("html", 1, SAMPLE_CHARS)), SAMPLE_RECORDS, "page_id", "url").collect()
     dictionary = build_dictionary([record(
         r["page_id"], r["url"], hashlib.sha256((r["html"] or "").encode()).hexdigest(), len(r["html"] or ""), None, r["html"], date)
         for r in sample])
