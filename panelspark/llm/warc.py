@@ -65,17 +65,17 @@ def with_copies(pages: DataFrame) -> DataFrame:
     """Add payload_digest, payload_bytes and refers_to, the smallest page_id that has the same payload.
 
     refers_to is null for that page, for payloads under MIN_SHARED_BYTES, and
-    for pages without an id. Ids and digests are matched first; the payloads
+    where no page with the payload has an id. Ids and digests are matched first; the payloads
     then move once, by page_id.
     """
     data = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     digest, size = F.sha2(data, 256), F.octet_length(data).cast("long")
     known = stored(pages.select("page_id", digest.alias("_digest"), size.alias("_size")).distinct(), "payload_digests")
     firsts = known.where(F.col("_size") >= MIN_SHARED_BYTES).groupBy(F.col("_digest").alias("_of")).agg(F.min("page_id").alias("first"))
-    copies = known.join(firsts, F.col("_digest") == F.col("_of")).where("page_id > first").select(
+    copies = known.join(firsts, F.col("_digest") == F.col("_of")).where("first is not null and (page_id is null or page_id > first)").select(
         F.col("page_id").alias("_copy"), "_digest", F.col("first").alias("refers_to"))
     return (pages.withColumns({"payload_digest": digest, "payload_bytes": size}).drop("refers_to")
-            .join(copies, (F.col("page_id") == F.col("_copy")) & (F.col("payload_digest") == F.col("_digest")), "left")
+            .join(copies, F.col("page_id").eqNullSafe(F.col("_copy")) & (F.col("payload_digest") == F.col("_digest")), "left")
             .drop("_copy", "_digest"))
 
 

@@ -14,7 +14,7 @@ def test_round_trip(spark, tmp_path):
     want = []
     for i, _, html, _ in rows:
         data = (html or "").encode()
-        first = 7 if i is not None and i >= 1000 and html == body(7) else None
+        first = 7 if i != 7 and html == body(7) else None
         want.append((i, len(data), hashlib.sha256(data).hexdigest(), "revisit" if first else "response", first))
     assert sorted(map(str, got)) == sorted(map(str, want))
     content = {}
