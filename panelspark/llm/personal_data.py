@@ -196,7 +196,7 @@ def word_scores(chains: list[list[str]], model: TaggerModel, features) -> np.nda
     """The labels' scores for every word of the chains, one after another. `features` gives the rows of a word's features."""
     ids: dict[str, int] = {"": 0}
     at = np.array([ids.setdefault(w, len(ids)) for chain in chains for w in ("", "", *chain, "")])
-    rows, emit = np.array([features(w) for w in ids]), model.emit.astype(np.float32)
+    rows, emit = np.frombuffer(b"".join(map(features, ids)), np.int32).reshape(len(ids), -1), model.emit.astype(np.float32)
     own, before, after, second = (sum(emit[rows[:, f]] for f in part) for part in _PARTS)
     score = own[at]
     score[1:] += before[at[:-1]]
@@ -234,8 +234,8 @@ def decode(chains: list[list[str]], model: TaggerModel, features=None) -> list[n
 
 
 def known_features(model: TaggerModel):
-    """A function from a word to the rows of its features in the model; it remembers the latest words."""
-    return lru_cache(1 << 17)(lambda word: [model.rows.get(f, 0) for part in word_features(word) for f in part])
+    """A function from a word to the rows of its features in the model, as the bytes of 32-bit numbers; it remembers the latest words."""
+    return lru_cache(1 << 17)(lambda word: np.array([model.rows.get(f, 0) for part in word_features(word) for f in part], np.int32).tobytes())
 
 
 def is_valid(kind: str, value: str) -> bool:
