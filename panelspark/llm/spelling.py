@@ -125,7 +125,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
         return words.select("word", "n").mapInArrow(run, "key string, word string, n long, last int")
 
-    pivot, other = entries(True).alias("p"), entries(False).alias("o")
+    # entries are many times the size of the words, from which Spark guesses theirs: never broadcast them
+    pivot, other = entries(True).hint("merge").alias("p"), entries(False).hint("merge").alias("o")
     found = (pivot.join(other, "key").where("p.last <= o.last and p.word <> o.word and levenshtein(p.word, o.word, 1) = 1")
              .selectExpr("p.word", "p.n", "o.word as other", "o.n as other_n"))
     both = F.array(F.struct("word", "n", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"),
@@ -138,7 +139,7 @@ def roots(forms: DataFrame) -> DataFrame:
     now = stored(forms.select("word", F.col("form").alias("root")), "spelling_roots")
     while True:
         on = now.select(F.col("word").alias("at"), F.col("root").alias("next"))
-        then = stored(now.join(on, F.col("root") == F.col("at"), "left").select(
+        then = stored(now.join(on.hint("merge"), F.col("root") == F.col("at"), "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling_roots")
         now = then.select("word", "root")
         if then.where("moved").isEmpty():
@@ -162,7 +163,7 @@ def variants(docs: DataFrame, shortest: int = SHORTEST, least_count: int = LEAST
     chosen = F.when(F.col("best.other_n") >= more_frequent * F.col("n"), F.col("best"))
     near = stored(near.select("word", "n_near", chosen.alias("chosen")), "spelling_near")
     ends = roots(near.where("chosen is not null").select("word", F.col("chosen.other").alias("form")))
-    return words.join(near, "word", "left").join(ends, "word", "left").select(
+    return words.join(near.hint("merge"), "word", "left").join(ends.hint("merge"), "word", "left").select(
         "word", F.col("chosen.other").alias("form"), F.coalesce("root", "word").alias("root"),
         "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.col("chosen.other_n").alias("form_n"))
 

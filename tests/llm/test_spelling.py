@@ -48,6 +48,12 @@ def test_all_near_words_are_found(spark, letters, lengths):
     assert got(S.variants(docs, shortest=4, least_count=1)) == plain_variants(texts, 4, 1)
 
 
+def test_index_entries_are_not_broadcast(spark, capsys):
+    S.near_words(spark.sql("select * from values ('colour', 3L), ('color', 3L) as t(word, n)")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_chains_and_odd_texts(spark):
     # an invented word that loses a letter at a time, each shorter one half as frequent
     chain = ["letterheadings"[:14 - i] for i in range(9)]
