@@ -78,3 +78,24 @@ def test_enrich(spark, sf001, trained):
     assert landed == windows
     some = M.enrich_with_predictions(spark, sf001, "lstm", max_samples=1)
     assert some.select("ticker").distinct().count() == 1
+
+
+def test_windows_are_scored_without_copies_of_their_rows(spark, sf001, trained):
+    from panelspark.operators import windows as W
+
+    clean, (model, _) = M.load_clean_panel(spark, sf001), M.sequence_model(spark, sf001)
+    wanted = {(r["ticker"], r["end_date"]): r for r in SQ.score(model, W.lookback_windows(clean)).drop("seq").collect()}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for rows in (before, "7"):  # batches that are shorter than a window too
+            spark.conf.set(size, rows)
+            got = SQ.score_ends(model, W.window_ends(clean)).collect()
+            assert len(got) == len(wanted) > 0
+            for r in got:
+                want = wanted[r["ticker"], r["end_date"]].asDict()
+                assert r.asDict() == {k: pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for k, v in want.items()}
+    finally:
+        spark.conf.set(size, before)
+    plan = M.sequence_predict_windows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and plan.count("Sort ") <= 1
