@@ -99,3 +99,10 @@ def test_windows_are_scored_without_copies_of_their_rows(spark, sf001, trained):
         spark.conf.set(size, before)
     plan = M.sequence_predict_windows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "collect_list" not in plan and plan.count("Sort ") <= 1
+
+
+def test_enriching_copies_no_windows(spark, sf001, trained, monkeypatch):
+    from panelspark.operators import windows as W
+
+    monkeypatch.setattr(W, "lookback_windows", None)
+    assert M.enrich_with_predictions(spark, sf001, "lstm").where("predicted_price is not null").count() > 0
